@@ -25,6 +25,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -68,3 +69,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(base + "/checkpoints")
         ckpt = spark.sparkContext.getCheckpointDir()
     return ckpt
+
+
+def keep(df):
+    """Persist a DataFrame that several later actions read (memory, spilling to disk).
+
+    Lost blocks are recomputed from lineage; use :func:`cut_lineage` where a
+    long lineage should be written out instead.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def cut_lineage(df):
+    """Write ``df`` to the reliable checkpoint folder and read it back."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
