@@ -103,3 +103,100 @@ def fleet_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def result_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.export_records(maintenance_schedule(spark, base_dir))
+
+
+# ------------------------------------------------------------ fit-time cleaning
+
+from opsight.operators import cleaning as cl  # noqa: E402
+from opsight.operators import impute  # noqa: E402
+from opsight.sources.tables import COUNTS, MEASURES  # noqa: E402
+
+
+def load_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "failures").dropDuplicates(["failure_id"])
+
+
+def labelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.failure_labels(load_clean(spark, base_dir), load_failures(spark, base_dir))
+
+
+def missing_rate_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.missing_rate_report(load_clean(spark, base_dir))
+
+
+def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean = load_clean(spark, base_dir)
+    return cl.dataset_profile(clean, cl.failure_labels(clean, load_failures(spark, base_dir)))
+
+
+def category_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.category_dictionary(load_clean(spark, base_dir))
+
+
+def category_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean = load_clean(spark, base_dir)
+    fit = clean.where(F.col("timestamp") < F.lit(cl.FIT_BEFORE).cast("timestamp_ntz"))
+    d = cl.category_dictionary(fit)
+    codes = {"server_type": "type_code", "os_version": "os_code", "datacenter_region": "region_code",
+             "client_id": "client_code"}
+    return cl.encode(clean, d, codes).select("reading_id", *codes.values())
+
+
+def failure_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return labelled(spark, base_dir)
+
+
+def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.class_weights(labelled(spark, base_dir))
+
+
+def _filled(spark: SparkSession, base_dir: str, keep_positions: bool = False) -> DataFrame:
+    clean = load_clean(spark, base_dir).select("reading_id", "server_id", "timestamp", "client_id", *GAUGES)
+    return fe.gap_fill(clean, keep_positions=keep_positions)
+
+
+def _fit_rows(df: DataFrame) -> DataFrame:
+    return df.where(F.col("timestamp") < F.lit(cl.FIT_BEFORE).cast("timestamp_ntz"))
+
+
+def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
+    filled = _filled(spark, base_dir)
+    stats = cl.global_scaler(_fit_rows(filled))
+    return cl.standardize(filled, stats).select("reading_id", *[f"{g}_z" for g in GAUGES])
+
+
+def client_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
+    filled = _filled(spark, base_dir)
+    z = cl.client_standardize(filled, _fit_rows(filled))
+    return z.select("reading_id", "client_id", *[f"{g}_z" for g in GAUGES])
+
+
+def sequence_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    filled = _filled(spark, base_dir, keep_positions=True)
+    stats = cl.global_scaler(_fit_rows(filled))
+    z = cl.standardize(filled, stats)
+    win = cl.sequence_windows(z, [f"{g}_z" for g in GAUGES])
+    labels = cl.failure_labels(load_clean(spark, base_dir), load_failures(spark, base_dir))
+    return win.select("reading_id", "window").join(labels.select("reading_id", "label"), "reading_id")
+
+
+def _measures_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean = load_clean(spark, base_dir)
+    filled = fe.gap_fill(clean.select("reading_id", "server_id", "timestamp", *GAUGES))
+    rest = clean.select("reading_id", "client_id", *[F.col(c).cast("double").alias(c) for c in COUNTS],
+                        F.col("historical_failure_count").cast("double").alias("historical_failure_count"),
+                        "server_age_days")
+    return filled.join(rest, "reading_id")
+
+
+def knn_impute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact neighbour fill of the 19 measures after gap fill (donors: the whole table)."""
+    t = _measures_table(spark, base_dir)
+    return impute.knn_fill(t, MEASURES).select("reading_id", *MEASURES)
+
+
+def knn_impute_blocked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbour fill with donors from the same client, at most 10,000 per client and measure."""
+    t = _measures_table(spark, base_dir)
+    return impute.knn_fill(t, MEASURES, block_col="client_id", donor_cap=impute.BLOCKED_DONOR_CAP
+                           ).select("reading_id", *MEASURES)

@@ -137,13 +137,15 @@ def search_dense(queries: DataFrame, articles: DataFrame, k: int = TOP_K,
         r[row["cell"]] = row["r"]
     bc = spark.sparkContext.broadcast((centers, r))
 
-    @pandas_udf("array<double>")
-    def cell_bounds(qv: pd.Series) -> pd.Series:
+    def _bounds(qv):
         cs, rs = bc.value
         q = np.stack(qv.to_numpy())
         ub = q @ cs.T + np.linalg.norm(q, axis=1)[:, None] * rs[None, :] + 1e-9
         return pd.Series(list(ub))
 
+    _bounds.__annotations__ = {"qv": pd.Series, "return": pd.Series}
+    cell_bounds = pandas_udf(_bounds, "array<double>")
+
     q = assign_cells(model, queries, "qv").withColumn("_ub", cell_bounds(F.col("qv")))
 
     def _score(qs: DataFrame) -> DataFrame:
