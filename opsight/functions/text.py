@@ -32,7 +32,10 @@ REPAIRS = [
 
 # Masking patterns, in the order they are applied, with their tokens.
 URL_PATTERN = r"(?U)https?://\S+|www\.\S+"
-EMAIL_PATTERN = r"(?U)\S+@\S+\.\S+"
+# \S+@\S+\.\S+ always matches a whole non-space run (the greedy parts reach its
+# end and any later start also works from the run's start), so the run is
+# matched directly: linear time instead of quadratic backtracking on long runs.
+EMAIL_PATTERN = r"(?U)(?<!\S)(?=\S[^\s@]*@\S+\.\S)\S+"
 IP_PATTERN = r"(?U)\b\d{1,3}(?:\.\d{1,3}){3}\b"
 HEX_PATTERN = r"(?U)\b0x[0-9a-fA-F]+\b"
 STACK_FRAME_PATTERN = r"(?U)\s+at\s+\S+\(\S+\)"
@@ -52,6 +55,8 @@ ABBREVIATIONS = {
 }
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+# Private-use character marking text that needs a multi-character expansion.
+SENTINEL = "\ue000"
 
 
 def has_text(c: Column) -> Column:
@@ -140,13 +145,19 @@ def _accent_tables():
 
 
 def strip_accents(c: Column) -> Column:
-    """Compatibility-decompose and drop combining marks (Latin and common ranges)."""
+    """Compatibility-decompose and drop combining marks (Latin and common ranges).
+
+    Rows holding a multi-character expansion are found with one ``translate``
+    to a private-use sentinel (a constant-time lookup per character); only
+    those rows run the ``replace`` chain.
+    """
     matching, replace, multi = _accent_tables()
     expanded = c
     for ch, d in multi:
         expanded = F.replace(expanded, F.lit(ch), F.lit(d))
-    multi_class = "[" + "".join(ch for ch, _ in multi) + "]"
-    c = F.when(c.rlike(multi_class), expanded).otherwise(c)
+    sources = "".join(ch for ch, _ in multi)
+    flagged = F.instr(F.translate(c, sources, SENTINEL * len(sources)), SENTINEL) > 0
+    c = F.when(flagged, expanded).otherwise(c)
     return F.translate(c, matching, replace)
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsight.operators import cleaning as cl
 from opsight.operators import features as fe
-from opsight.operators import risk
-from opsight.sources.tables import GAUGES, read_table
+from opsight.operators import impute, risk
+from opsight.sources.tables import COUNTS, GAUGES, MEASURES, read_table
 from opsight.sources.telemetry import clean_telemetry
 
 
@@ -107,10 +108,6 @@ def result_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ fit-time cleaning
 
-from opsight.operators import cleaning as cl  # noqa: E402
-from opsight.operators import impute  # noqa: E402
-from opsight.sources.tables import COUNTS, MEASURES  # noqa: E402
-
 
 def load_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "failures").dropDuplicates(["failure_id"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from opsight.functions import text as tx
 from opsight.operators import evaluation, memo, retrieval
 from opsight.plans import tickets as tp
+from opsight.session import work_dir
 from opsight.sources.tables import read_table
 from opsight.sources.tickets import ingest_tickets, merge_screenshot_text
 
@@ -188,3 +189,47 @@ def memo_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeat_rate_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     acc = _accepted(spark, base_dir).select("request_seq", "content_key", "submitted_at")
     return memo.repeat_rate_daily(acc)
+
+
+def _trained(spark: SparkSession, base_dir: str):
+    prepared = _prepared(spark, base_dir)
+    model = tp.fit_linear_scorer(prepared, read_table(spark, base_dir, "kb_articles"))
+    return prepared.where(F.col("accepted")), model
+
+
+def ticket_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trained linear classifier: predicted category and its margin per test-split ticket."""
+    acc, model = _trained(spark, base_dir)
+    test = tp.ordered_split(acc).where(F.col("split") == "test")
+    texts = tp.distinct_texts(test)
+    margins = tp.class_margins_for(texts, model)
+    best = margins.groupBy("text_id").agg(
+        F.min(F.struct((-F.col("margin")).alias("nm"), F.col("category").alias("c"))).alias("b"))
+    per = best.select("text_id", F.col("b.c").alias("predicted_category"), (-F.col("b.nm")).alias("margin"))
+    return tp.per_ticket(test, per)
+
+
+def ticket_system_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the linear scorer and the KB; per training category its count and class weight."""
+    acc, model = _trained(spark, base_dir)
+    train = tp.ordered_split(acc).where(F.col("split") == "train")
+    counts = train.groupBy("category").agg(F.count(F.lit(1)).alias("train_count"))
+    n = train.count()
+    k = len(model.classes)
+    tp.save_model(model, f"{work_dir(spark)}/ticket_model/{tp.folder_key(base_dir)}")
+    return counts.select("category", F.col("train_count").cast("long"),
+                         (F.lit(float(n)) / (F.lit(float(k)) * F.col("train_count"))).alias("class_weight"))
+
+
+def ticket_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
+    acc, model = _trained(spark, base_dir)
+    resolved = tp.resolve(acc, model)
+    return resolved
+
+
+def ticket_classifier_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    acc, model = _trained(spark, base_dir)
+    test = tp.ordered_split(acc).where(F.col("split") == "test")
+    r = tp.score_texts(tp.distinct_texts(test), model)
+    pred = tp.per_ticket(test, r["top"]).join(test.select("request_seq", "category"), "request_seq")
+    return evaluation.classification_report(pred, truth="category", predicted="predicted_category")

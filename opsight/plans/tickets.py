@@ -98,6 +98,35 @@ def fit_fixed_scorer(prepared: DataFrame, kb_articles: DataFrame) -> TicketModel
     return TicketModel(vocab, coefs, classes, None, articles, kb_vocab, kb_index)
 
 
+def term_index(vocab: DataFrame) -> DataFrame:
+    """(term, idx): zero-based position of each vocabulary term in term order."""
+    ranked = global_row_number(vocab.select("term", F.xxhash64("term").alias("_k")), "_k", tiebreak=["term"],
+                               out="_r")
+    return ranked.select("term", (F.col("_r") - 1).cast("int").alias("idx"))
+
+
+def fit_linear_scorer(prepared: DataFrame, kb_articles: DataFrame) -> TicketModel:
+    """Trained scorer: a class-balanced linear model on classifier TF-IDF, exported
+    as a coefficient table so scoring is the same join as the fixed scorer."""
+    from opsight.operators import models
+
+    spark = prepared.sparkSession
+    acc = prepared.where(F.col("accepted"))
+    train = ordered_split(acc).where(F.col("split") == "train")
+    vocab = classifier_vocabulary(train)
+    idx = keep(term_index(vocab))
+    size = vocab.count()
+    tw = text_weights(distinct_texts(train), vocab)
+    feats = models.sparse_features(tw, idx, "text_id", size)
+    rows = train.select("text_id", "category").join(feats, "text_id")
+    classes = sorted(r["category"] for r in train.select("category").distinct().collect())
+    coef_pdf, intercepts = models.fit_ticket_linear(rows, classes, size)
+    coef_idx = spark.createDataFrame(coef_pdf, "category string, idx long, coef double")
+    coefs = keep(coef_idx.join(idx, "idx").select("category", "term", "coef"))
+    articles, kb_vocab, kb_index = fit_kb(kb_articles)
+    return TicketModel(vocab, coefs, classes, intercepts, articles, kb_vocab, kb_index)
+
+
 def score_texts(texts: DataFrame, model: TicketModel) -> dict[str, DataFrame]:
     """All per-text intermediate results, keyed by name (text_id based)."""
     texts = keep(texts)
@@ -134,3 +163,39 @@ def resolve(accepted: DataFrame, model: TicketModel) -> DataFrame:
     return t.join(answers, "text_id").select(
         "request_seq", "ticket_id", "predicted_category", "confidence", "needs_human_review",
         "suggested_solutions", "auto_resolvable", "from_cache")
+
+
+def class_margins_for(texts: DataFrame, model: TicketModel) -> DataFrame:
+    tw = text_weights(texts, model.vocab)
+    return classify.class_margins(tw, model.coefs, texts.select("text_id"), model.classes, "text_id",
+                                  model.intercepts)
+
+
+def folder_key(base_dir: str) -> str:
+    import hashlib
+    import os
+
+    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
+
+
+def save_model(model: TicketModel, path: str) -> None:
+    """Persist vocabulary, coefficients, intercepts and the KB index as Parquet."""
+    import json
+
+    spark = model.vocab.sparkSession
+    model.vocab.write.mode("overwrite").parquet(f"{path}/vocabulary")
+    model.coefs.write.mode("overwrite").parquet(f"{path}/coefficients")
+    model.articles.write.mode("overwrite").parquet(f"{path}/articles")
+    model.kb_vocab.write.mode("overwrite").parquet(f"{path}/kb_vocabulary")
+    model.kb_index.write.mode("overwrite").parquet(f"{path}/kb_index")
+    meta = json.dumps({"classes": model.classes, "intercepts": model.intercepts})
+    spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+
+
+def load_model(spark, path: str) -> TicketModel:
+    import json
+
+    meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+    return TicketModel(spark.read.parquet(f"{path}/vocabulary"), spark.read.parquet(f"{path}/coefficients"),
+                       meta["classes"], meta["intercepts"], spark.read.parquet(f"{path}/articles"),
+                       spark.read.parquet(f"{path}/kb_vocabulary"), spark.read.parquet(f"{path}/kb_index"))
