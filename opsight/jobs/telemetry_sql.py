@@ -143,3 +143,67 @@ SELECT count(*) AS servers_evaluated,
   round(coalesce(sum(estimated_downtime_prevented_h::DECIMAL(20, 2)), 0), 1)::DOUBLE
     AS total_downtime_prevented_h
 FROM sched"""
+
+
+_COLS28 = ["reading_id", "server_id", "timestamp", "received_at", "client_id", "datacenter_region",
+           "server_type", "os_version"] + GAUGES_SQL + [
+    "error_log_count_1h", "warning_log_count_1h", "crash_log_count_1h", "app_restart_count_1h",
+    "kernel_panic_count_24h", "last_maintenance_date", "historical_failure_count", "server_age_days"]
+
+MISSING_RATE_GATE_SQL = CLEAN_TELEMETRY_CTE + """
+, c AS (SELECT count(*) AS n, """ + ", ".join(f'count(*) FILTER (WHERE "{c}" IS NULL) AS "{c}"' for c in _COLS28) + """ FROM clean)
+, l AS (UNPIVOT c ON """ + ", ".join(f'"{c}"' for c in _COLS28) + """ INTO NAME column_name VALUE null_count)
+SELECT column_name, null_count::BIGINT AS null_count, null_count / n AS null_share, null_count / n <= 0.25 AS passes,
+  bool_and(null_count / n <= 0.25) OVER () AS gate_passes FROM l"""
+
+_FAILURES_CTE = """, fl AS (SELECT DISTINCT server_id, failed_at FROM failures),
+labels AS (SELECT c.reading_id, c.server_id, c."timestamp",
+  CASE WHEN EXISTS (SELECT 1 FROM fl WHERE fl.server_id = c.server_id AND fl.failed_at >= c."timestamp"
+    AND fl.failed_at <= c."timestamp" + INTERVAL 6 HOUR) THEN 1 ELSE 0 END::INT AS label FROM clean c)"""
+
+FAILURE_LABELS_SQL = CLEAN_TELEMETRY_CTE + _FAILURES_CTE + " SELECT * FROM labels"
+
+CLASS_WEIGHTS_SQL = CLEAN_TELEMETRY_CTE + _FAILURES_CTE + """
+, g AS (SELECT label, count(*) AS readings FROM labels GROUP BY label)
+SELECT label, readings, (SELECT sum(readings) FROM g) / ((SELECT count(*) FROM g) * readings) AS class_weight,
+  coalesce((SELECT sum(readings) FROM g WHERE label = 0), 0) / greatest(coalesce((SELECT sum(readings) FROM g WHERE label = 1), 0), 1)
+    AS pos_weight FROM g"""
+
+DATASET_PROFILE_SQL = CLEAN_TELEMETRY_CTE + _FAILURES_CTE + """
+SELECT (SELECT count(*) FROM clean) AS readings, (SELECT count(DISTINCT server_id) FROM clean) AS servers,
+  (SELECT avg(label) FROM labels)::DOUBLE AS failure_rate,
+  (SELECT sum(""" + " + ".join(f'("{c}" IS NULL)::INT' for c in _COLS28) + """) FROM clean) / (28.0 * (SELECT count(*) FROM clean))
+    AS missing_share"""
+
+_DICT = """
+, d AS (SELECT DISTINCT 'server_type' AS column_name, coalesce(server_type, 'None') AS value FROM {src}
+  UNION SELECT DISTINCT 'os_version', coalesce(os_version, 'None') FROM {src}
+  UNION SELECT DISTINCT 'datacenter_region', coalesce(datacenter_region, 'None') FROM {src}
+  UNION SELECT DISTINCT 'client_id', coalesce(client_id, 'None') FROM {src})
+, dict AS (SELECT column_name, value, (row_number() OVER (PARTITION BY column_name ORDER BY value) - 1)::INT AS code FROM d)"""
+
+CATEGORY_DICTIONARY_SQL = CLEAN_TELEMETRY_CTE + _DICT.format(src="clean") + " SELECT * FROM dict"
+
+CATEGORY_ENCODE_SQL = CLEAN_TELEMETRY_CTE + """, fit AS (SELECT * FROM clean WHERE "timestamp" < TIMESTAMP '2024-03-11 00:00:00')""" + _DICT.format(src="fit") + """
+SELECT c.reading_id,
+  coalesce((SELECT code FROM dict WHERE column_name = 'server_type' AND value = coalesce(c.server_type, 'None')), 0) AS type_code,
+  coalesce((SELECT code FROM dict WHERE column_name = 'os_version' AND value = coalesce(c.os_version, 'None')), 0) AS os_code,
+  coalesce((SELECT code FROM dict WHERE column_name = 'datacenter_region' AND value = coalesce(c.datacenter_region, 'None')), 0) AS region_code,
+  coalesce((SELECT code FROM dict WHERE column_name = 'client_id' AND value = coalesce(c.client_id, 'None')), 0) AS client_code
+FROM clean c"""
+
+_STATS = ", ".join(f"avg({g}) AS {g}_m, CASE WHEN stddev_pop({g}) = 0 THEN 1 ELSE stddev_pop({g}) END AS {g}_s"
+                   for g in GAUGES_SQL)
+
+STANDARDIZE_SQL = GAP_FILLED_CTE + """
+, st AS (SELECT """ + _STATS + """ FROM filled WHERE "timestamp" < TIMESTAMP '2024-03-11 00:00:00')
+SELECT reading_id, """ + ", ".join(f"({g} - {g}_m) / {g}_s AS {g}_z" for g in GAUGES_SQL) + """ FROM filled, st"""
+
+CLIENT_STANDARDIZE_SQL = GAP_FILLED_CTE + """
+, fc AS (SELECT f.*, c.client_id FROM filled f JOIN clean c USING (reading_id))
+, st AS (SELECT """ + _STATS + """ FROM fc WHERE "timestamp" < TIMESTAMP '2024-03-11 00:00:00')
+, cs AS (SELECT client_id, """ + _STATS + """ FROM fc WHERE "timestamp" < TIMESTAMP '2024-03-11 00:00:00' GROUP BY client_id)
+SELECT fc.reading_id, fc.client_id, """ + ", ".join(
+    f"(fc.{g} - coalesce(cs.{g}_m, st.{g}_m)) / CASE WHEN cs.{g}_m IS NULL THEN st.{g}_s ELSE cs.{g}_s END AS {g}_z"
+    for g in GAUGES_SQL) + """
+FROM fc LEFT JOIN cs USING (client_id), st"""
