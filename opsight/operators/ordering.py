@@ -26,6 +26,14 @@ def _cut_points(df: DataFrame, key: str, n_ranges: int) -> list:
     return sorted({float(q) for q in (qs or []) if q is not None})
 
 
+def _reuse(df: DataFrame, n_ranges: int) -> DataFrame:
+    if n_ranges <= 1:
+        return df
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def range_index(df: DataFrame, key: str, ascending: bool = True,
                 n_ranges: int = DEFAULT_RANGES, group_cols: Sequence[str] = ()) -> Column:
     """Range number of each row's ``key``; ranges follow the sort direction.
@@ -54,7 +62,11 @@ def _sort_col(name: str, ascending: bool) -> Column:
 def global_row_number(df: DataFrame, key: str, ascending: bool = True,
                       tiebreak: Sequence[str] = (), out: str = "row_number",
                       n_ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """1-based position of each row in the order (key, *tiebreak ascending)."""
+    """1-based position of each row in the order (key, *tiebreak ascending).
+
+    The input is persisted first: the cut points and the ranking both read it.
+    """
+    df = _reuse(df, n_ranges)
     b = df.withColumn("_rng", range_index(df, key, ascending, n_ranges))
     order = [_sort_col(key, ascending)] + [F.col(t).asc_nulls_first() for t in tiebreak]
     local = b.withColumn("_local", F.row_number().over(Window.partitionBy("_rng").orderBy(*order)))
@@ -78,6 +90,7 @@ def running_sums(df: DataFrame, key: str, value_cols: Sequence[str], ascending:
     many ranges.
     """
     g = list(group_cols)
+    df = _reuse(df, n_ranges)
     b = df.withColumn("_rng", range_index(df, key, ascending, n_ranges))
     w = (Window.partitionBy(*(g + ["_rng"])).orderBy(_sort_col(key, ascending))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsight.functions.rounding import round_half_up
-from opsight.operators import sequence as seq
-from opsight.operators.features import gap_fill
-from opsight.operators.ordering import global_row_number
+from opsight.operators.ordering import global_row_number, top_k_per_group
 
 # Tier thresholds on the unrounded score, highest first; alerts start at MEDIUM.
 CRITICAL_AT, HIGH_AT, MEDIUM_AT = 0.7, 0.5, 0.35
@@ -43,28 +41,44 @@ def tiered(scores: DataFrame, score_col: str = "score") -> DataFrame:
                          alert(s).alias("alert"), risk_tier(s).alias("risk_tier"))
 
 
-def recent_means(clean: DataFrame, metrics: dict[str, int], chunk_rows: int = seq.DEFAULT_CHUNK_ROWS
-                 ) -> DataFrame:
-    """Per server, mean of gap-filled metrics over its last 6 readings, / 100.
+def recent_means(clean: DataFrame, metrics: dict[str, int], rows: int = STAND_IN_ROWS) -> DataFrame:
+    """Per server, mean of gap-filled metrics over its last ``rows`` readings, / 100.
 
     ``metrics`` maps a gauge to the minimum readings a server needs for that
-    mean (fewer gives null).  Also returns ``readings`` per server.
+    mean (fewer gives null).  Only the last readings are materialised: a
+    salted two-phase top-k picks them, and the value carried into them is the
+    latest non-null reading before them (or, failing that, the server's first
+    non-null reading), both partial aggregates that stay parallel on hot
+    servers.  Also returns ``readings`` per server.
     """
     cols = list(metrics)
-    filled = gap_fill(clean.select("reading_id", "server_id", "timestamp", *cols), cols,
-                      chunk_rows=chunk_rows, keep_positions=True)
-    last = seq.last_rows_per_key(filled, STAND_IN_ROWS)
-    counts = filled.groupBy("server_id").agg(F.count(F.lit(1)).alias("readings"))
-    means = last.groupBy("server_id").agg(*[(F.avg(c) / 100.0).alias(c) for c in cols])
-    out = means.join(counts, "server_id")
+    key = F.struct("timestamp", "reading_id")
+    base = clean.select("server_id", "timestamp", "reading_id", *cols)
+    last = top_k_per_group(base, ["server_id"], [F.col("timestamp").desc(), F.col("reading_id").desc()], rows,
+                           salt_col="reading_id").drop("rank")
+    stats = base.groupBy("server_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), key)).alias(f"_first_{c}") for c in cols])
+    cut = last.groupBy("server_id").agg(F.min(key).alias("_cut"))
+    before = base.join(cut, "server_id").where(key < F.col("_cut"))
+    carry = before.groupBy("server_id").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), key)).alias(f"_carry_{c}") for c in cols])
+    w = Window.partitionBy("server_id").orderBy("timestamp", "reading_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    j = last.join(carry, "server_id", "left").join(stats, "server_id")
+    filled = j.select("server_id", "readings", *[
+        F.coalesce(F.col(c), F.last(F.col(c), ignorenulls=True).over(w), F.col(f"_carry_{c}"),
+                   F.col(f"_first_{c}")).alias(c) for c in cols])
+    out = filled.groupBy("server_id").agg(F.first("readings").alias("readings"),
+                                          *[(F.avg(c) / 100.0).alias(c) for c in cols])
     for c, need in metrics.items():
         out = out.withColumn(c, F.when(F.col("readings") >= need, F.col(c)))
     return out
 
 
-def stand_in_scores(clean: DataFrame, chunk_rows: int = seq.DEFAULT_CHUNK_ROWS) -> DataFrame:
+def stand_in_scores(clean: DataFrame) -> DataFrame:
     """Stand-in failure score: recent mean of gap-filled cpu / 100, servers with a score."""
-    m = recent_means(clean, {"cpu_usage_pct": 1}, chunk_rows)
+    m = recent_means(clean, {"cpu_usage_pct": 1})
     return m.where(F.col("cpu_usage_pct").isNotNull()).select(
         "server_id", F.col("cpu_usage_pct").alias("score"))
 

@@ -43,7 +43,7 @@ def work_dir(spark: SparkSession) -> str:
     conf = spark.conf.get(WORK_DIR_CONF, None)
     if conf:
         return conf.rstrip("/")
-    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if ckpt:
         base = ckpt.rstrip("/") + "/opsight"
     else:
