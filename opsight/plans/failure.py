@@ -134,10 +134,10 @@ def fit(clean: DataFrame, failures: DataFrame, train_filter=None, with_sequence:
 def score_latest(clean: DataFrame, model: FailureModel) -> DataFrame:
     """server_id, tabular, sequence, score (unrounded blend) for every server's latest reading."""
     meas = measures_table(clean, keep_positions=True)
-    recent = seq.last_rows_per_key(meas, HISTORY_ROWS)
-    imputed = impute.knn_fill(recent.drop(seq.POS, seq.CHUNK), MEASURES, donors=model.donors)
-    fm = feature_table(imputed, model.restart_cutoff)
-    latest_ids = meas.groupBy("server_id").agg(F.max_by("reading_id", seq.POS).alias("reading_id"))
+    recent = keep(seq.last_rows_per_key(meas, HISTORY_ROWS))
+    imputed = keep(impute.knn_fill(recent.drop(seq.POS, seq.CHUNK), MEASURES, donors=model.donors))
+    fm = keep(feature_table(imputed, model.restart_cutoff))
+    latest_ids = recent.groupBy("server_id").agg(F.max_by("reading_id", seq.POS).alias("reading_id"))
     fm_latest = fm.join(latest_ids.select("reading_id"), "reading_id")
     scored = anomaly.score(fm_latest, model.forest, features.feature_names())
     tab = models.predict_probability(model.gbt, scored, MODEL_FEATURES, out="tabular").select(
