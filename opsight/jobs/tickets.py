@@ -108,9 +108,25 @@ def kb_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return index.select("article_id", "term", "weight")
 
 
+def stored_model(spark: SparkSession, base_dir: str, kind: str, prepared: DataFrame | None = None
+                 ) -> tp.TicketModel:
+    """The ticket scorer of ``kind`` ('fixed' or 'linear') for this input folder.
+
+    Fitted and written under the work folder on first use, then loaded, so
+    every job that scores tickets shares one fit.
+    """
+    path = f"{work_dir(spark)}/ticket_model/{kind}/{tp.folder_key(base_dir)}"
+    if not tp.model_exists(spark, path):
+        prepared = prepared if prepared is not None else _prepared(spark, base_dir)
+        kb = read_table(spark, base_dir, "kb_articles")
+        model = tp.fit_fixed_scorer(prepared, kb) if kind == "fixed" else tp.fit_linear_scorer(prepared, kb)
+        tp.save_model(model, path)
+    return tp.load_model(spark, path)
+
+
 def _fixed(spark: SparkSession, base_dir: str):
     prepared = _prepared(spark, base_dir)
-    model = tp.fit_fixed_scorer(prepared, read_table(spark, base_dir, "kb_articles"))
+    model = stored_model(spark, base_dir, "fixed", prepared)
     acc = prepared.where(F.col("accepted"))
     return acc, model, tp.score_texts(tp.distinct_texts(acc), model)
 
@@ -159,7 +175,7 @@ def ticket_routing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ticket_resolve_fixed_scorer(spark: SparkSession, base_dir: str) -> DataFrame:
     prepared = _prepared(spark, base_dir)
-    model = tp.fit_fixed_scorer(prepared, read_table(spark, base_dir, "kb_articles"))
+    model = stored_model(spark, base_dir, "fixed", prepared)
     return tp.resolve(prepared.where(F.col("accepted")), model)
 
 
@@ -193,7 +209,7 @@ def repeat_rate_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _trained(spark: SparkSession, base_dir: str):
     prepared = _prepared(spark, base_dir)
-    model = tp.fit_linear_scorer(prepared, read_table(spark, base_dir, "kb_articles"))
+    model = stored_model(spark, base_dir, "linear", prepared)
     return prepared.where(F.col("accepted")), model
 
 
@@ -216,7 +232,6 @@ def ticket_system_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = train.groupBy("category").agg(F.count(F.lit(1)).alias("train_count"))
     n = train.count()
     k = len(model.classes)
-    tp.save_model(model, f"{work_dir(spark)}/ticket_model/{tp.folder_key(base_dir)}")
     return counts.select("category", F.col("train_count").cast("long"),
                          (F.lit(float(n)) / (F.lit(float(k)) * F.col("train_count"))).alias("class_weight"))
 
