@@ -108,15 +108,15 @@ def kb_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return index.select("article_id", "term", "weight")
 
 
-def stored_model(spark: SparkSession, base_dir: str, kind: str, prepared: DataFrame | None = None
-                 ) -> tp.TicketModel:
+def stored_model(spark: SparkSession, base_dir: str, kind: str, prepared: DataFrame | None = None,
+                 refit: bool = False) -> tp.TicketModel:
     """The ticket scorer of ``kind`` ('fixed' or 'linear') for this input folder.
 
     Fitted and written under the work folder on first use, then loaded, so
     every job that scores tickets shares one fit.
     """
     path = f"{work_dir(spark)}/ticket_model/{kind}/{tp.folder_key(base_dir)}"
-    if not tp.model_exists(spark, path):
+    if refit or not tp.model_exists(spark, path):
         prepared = prepared if prepared is not None else _prepared(spark, base_dir)
         kb = read_table(spark, base_dir, "kb_articles")
         model = tp.fit_fixed_scorer(prepared, kb) if kind == "fixed" else tp.fit_linear_scorer(prepared, kb)
@@ -226,8 +226,10 @@ def ticket_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ticket_system_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the linear scorer and the KB; per training category its count and class weight."""
-    acc, model = _trained(spark, base_dir)
+    """Fit (and store) the linear scorer and the KB; per training category its count and class weight."""
+    prepared = _prepared(spark, base_dir)
+    model = stored_model(spark, base_dir, "linear", prepared, refit=True)
+    acc = prepared.where(F.col("accepted"))
     train = tp.ordered_split(acc).where(F.col("split") == "train")
     counts = train.groupBy("category").agg(F.count(F.lit(1)).alias("train_count"))
     n = train.count()
