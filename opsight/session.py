@@ -8,6 +8,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "opsight.work.dir"
+# Bumped whenever stored state (fitted models, stream checkpoints) changes shape
+# or meaning, so state written by an older version is never picked up.
+STATE_VERSION = "2"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -45,7 +48,7 @@ def work_dir(spark: SparkSession) -> str:
         return conf.rstrip("/")
     ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if ckpt:
-        base = ckpt.rstrip("/") + "/opsight"
+        base = ckpt.rstrip("/") + f"/opsight-v{STATE_VERSION}"
     else:
         master = spark.sparkContext.master
         if not master.startswith("local"):
