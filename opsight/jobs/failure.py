@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from opsight.jobs.telemetry import load_clean, load_failures
 from opsight.operators import anomaly, cleaning, features, impute, models, risk
 from opsight.plans import failure as fp
-from opsight.session import work_dir
+from opsight.session import run_id, work_dir
 from opsight.sources.tables import MEASURES
 
 
@@ -67,7 +67,7 @@ def failure_model_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit and store all failure-model state; one row per model feature with its importance."""
     clean = load_clean(spark, base_dir)
     model, _ = fp.fit(clean, load_failures(spark, base_dir))
-    model.save(spark, fp.model_path(spark, base_dir))
+    model.save(spark, fp.new_model_path(spark, base_dir))
     return model.importances(spark)
 
 
@@ -78,8 +78,9 @@ def _model(spark: SparkSession, base_dir: str) -> fp.FailureModel:
 def failure_risk_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest-reading risk per server with the stored model (fitted when none is stored)."""
     preds = fp.predictions(fp.score_latest(load_clean(spark, base_dir), _model(spark, base_dir)))
-    preds.write.mode("overwrite").parquet(f"{work_dir(spark)}/predictions/{fp.model_path(spark, base_dir)[-16:]}")
-    return preds
+    out = f"{work_dir(spark)}/predictions/{fp.model_root(spark, base_dir)[-16:]}/{run_id()}"
+    preds.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def maintenance_planning(spark: SparkSession, base_dir: str, as_of: dt.datetime = risk.DEFAULT_AS_OF,
@@ -87,10 +88,10 @@ def maintenance_planning(spark: SparkSession, base_dir: str, as_of: dt.datetime
     """Score, tier, schedule in slots of ten; write schedule, fleet summary and JSON export."""
     scores = fp.score_latest(load_clean(spark, base_dir), _model(spark, base_dir))
     schedule = risk.maintenance_schedule(risk.maintenance_window(scores, as_of, "score"))
-    out = out_dir or f"{work_dir(spark)}/planning/{fp.model_path(spark, base_dir)[-16:]}"
-    schedule.write.mode("overwrite").parquet(f"{out}/schedule")
+    out = f"{out_dir or work_dir(spark) + '/planning/' + fp.model_root(spark, base_dir)[-16:]}/{run_id()}"
+    schedule.write.parquet(f"{out}/schedule")
     written = spark.read.parquet(f"{out}/schedule")
-    risk.fleet_summary(written).write.mode("overwrite").parquet(f"{out}/fleet_summary")
+    risk.fleet_summary(written).write.parquet(f"{out}/fleet_summary")
     risk.write_export(risk.export_records(written), written, f"{out}/export")
     return written
 
@@ -98,11 +99,12 @@ def maintenance_planning(spark: SparkSession, base_dir: str, as_of: dt.datetime
 def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores with in-memory state and after a save and reload; they must be equal."""
     clean = load_clean(spark, base_dir)
-    path = fp.model_path(spark, base_dir)
-    if fp.exists(spark, path):
+    path = fp.stored_path(spark, base_dir)
+    if path is not None:
         in_memory = fp.FailureModel.load(spark, path)
     else:
         in_memory, _ = fp.fit(clean, load_failures(spark, base_dir))
+        path = fp.new_model_path(spark, base_dir)
         in_memory.save(spark, path)
     reloaded = fp.FailureModel.load(spark, path)
     a = fp.predictions(fp.score_latest(clean, in_memory)).select("server_id", F.col("failure_prob").alias("prob_in_memory"))

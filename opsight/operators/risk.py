@@ -150,6 +150,6 @@ def export_records(schedule: DataFrame) -> DataFrame:
 
 
 def write_export(records: DataFrame, schedule: DataFrame, out_dir: str) -> None:
-    """JSON lines of the records and the same schedule rows as Parquet."""
-    records.select("record").write.mode("overwrite").text(f"{out_dir}/json")
-    schedule.write.mode("overwrite").parquet(f"{out_dir}/parquet")
+    """JSON lines of the records and the same schedule rows as Parquet (``out_dir`` must be new)."""
+    records.select("record").write.text(f"{out_dir}/json")
+    schedule.write.parquet(f"{out_dir}/parquet")

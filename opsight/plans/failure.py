@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from opsight.operators import anomaly, cleaning, features, impute, models, risk
 from opsight.operators import sequence as seq
-from opsight.session import cut_lineage, keep, work_dir
+from opsight.session import cut_lineage, keep, latest_complete, run_id, work_dir
 from opsight.sources.tables import COUNTS, GAUGES, MEASURES
 
 MODEL_FEATURES = features.feature_names() + ["anomaly_score"]
@@ -70,15 +70,15 @@ class FailureModel:
     info: dict = field(default_factory=dict)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.donors.write.mode("overwrite").parquet(f"{path}/donors")
-        self.dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
+        self.donors.write.parquet(f"{path}/donors")
+        self.dictionary.write.parquet(f"{path}/dictionary")
         self.forest.save(spark, f"{path}/forest")
-        self.gbt.write().overwrite().save(f"{path}/gbt")
+        self.gbt.write().save(f"{path}/gbt")
         if self.mlp is not None:
-            self.mlp.write().overwrite().save(f"{path}/mlp")
+            self.mlp.write().save(f"{path}/mlp")
         meta = {"restart_cutoff": self.restart_cutoff, "scaler": self.scaler, "has_mlp": self.mlp is not None,
                 "info": self.info}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(
             f"{path}/meta")
 
     @classmethod
@@ -157,23 +157,27 @@ def predictions(scores: DataFrame) -> DataFrame:
     return risk.tiered(scores, "score")
 
 
-def model_path(spark: SparkSession, base_dir: str) -> str:
+def model_root(spark: SparkSession, base_dir: str) -> str:
+    """Folder of this input folder's model versions (one sub-folder per fit, named by run id)."""
     key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/failure_model/{key}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/meta")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def new_model_path(spark: SparkSession, base_dir: str) -> str:
+    return f"{model_root(spark, base_dir)}/{run_id()}"
+
+
+def stored_path(spark: SparkSession, base_dir: str) -> str | None:
+    """The newest complete stored model, or None."""
+    return latest_complete(spark, model_root(spark, base_dir))
 
 
 def load_or_fit(spark: SparkSession, base_dir: str, clean: DataFrame, failures: DataFrame) -> FailureModel:
-    """The stored model for this input folder, fitted and stored when absent."""
-    path = model_path(spark, base_dir)
-    if exists(spark, path):
+    """The newest stored model for this input folder, fitted and stored when absent."""
+    path = stored_path(spark, base_dir)
+    if path is not None:
         return FailureModel.load(spark, path)
     model, _ = fit(clean, failures)
+    path = new_model_path(spark, base_dir)
     model.save(spark, path)
     return FailureModel.load(spark, path)

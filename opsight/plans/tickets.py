@@ -183,13 +183,13 @@ def save_model(model: TicketModel, path: str) -> None:
     import json
 
     spark = model.vocab.sparkSession
-    model.vocab.write.mode("overwrite").parquet(f"{path}/vocabulary")
-    model.coefs.write.mode("overwrite").parquet(f"{path}/coefficients")
-    model.articles.write.mode("overwrite").parquet(f"{path}/articles")
-    model.kb_vocab.write.mode("overwrite").parquet(f"{path}/kb_vocabulary")
-    model.kb_index.write.mode("overwrite").parquet(f"{path}/kb_index")
+    model.vocab.write.parquet(f"{path}/vocabulary")
+    model.coefs.write.parquet(f"{path}/coefficients")
+    model.articles.write.parquet(f"{path}/articles")
+    model.kb_vocab.write.parquet(f"{path}/kb_vocabulary")
+    model.kb_index.write.parquet(f"{path}/kb_index")
     meta = json.dumps({"classes": model.classes, "intercepts": model.intercepts})
-    spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+    spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.text(f"{path}/meta")
 
 
 def model_exists(spark, path: str) -> bool:

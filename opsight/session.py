@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "opsight.work.dir"
 # Bumped whenever stored state (fitted models, stream checkpoints) changes shape
 # or meaning, so state written by an older version is never picked up.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -89,3 +89,34 @@ def cut_lineage(df):
     """Write ``df`` to the reliable checkpoint folder and read it back."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_id() -> str:
+    """A sortable id for one run's output folder (UTC time, then a random suffix)."""
+    import datetime as _dt
+    import uuid
+
+    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def latest_complete(spark: SparkSession, parent: str, marker: str = "meta") -> str | None:
+    """The newest sub-folder of ``parent`` that holds ``marker`` (folders are named by run id)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(parent)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()), reverse=True)
+    for name in names:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{parent.rstrip('/')}/{name}/{marker}")):
+            return f"{parent.rstrip('/')}/{name}"
+    return None
+
+
+def latest_attempts(df, batch_col: str = "batch_id", attempt_col: str = "attempt"):
+    """Rows of the newest attempt of each batch (a replayed batch writes a new attempt folder)."""
+    from pyspark.sql import functions as F
+
+    newest = df.groupBy(batch_col).agg(F.max(attempt_col).alias("_newest"))
+    return (df.join(newest, batch_col).where(F.col(attempt_col) == F.col("_newest"))
+            .drop("_newest"))

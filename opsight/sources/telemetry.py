@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opsight.session import latest_attempts, run_id
 from opsight.sources.tables import TELEMETRY_SCHEMA
 
 SERVER_ORDER = ("timestamp", "reading_id")
@@ -39,16 +40,17 @@ def append_readings(spark: SparkSession, new_raw: DataFrame, table_dir: str,
                     batch_id: int) -> int:
     """Append new arrivals to a clean telemetry table without duplicates.
 
-    Each batch lands in its own ``batch_id=<n>`` folder written with overwrite,
-    so re-running a batch after a stop replaces its half-written output
-    instead of duplicating it.  Readings already in other batches are dropped
-    with an anti-join on ``reading_id`` (only that column is read back).
+    Each batch lands in a new ``batch_id=<n>/attempt=<run id>`` folder, and
+    readers keep only the newest attempt of each batch, so re-running a batch
+    after a stop neither duplicates readings nor deletes earlier files.
+    Readings already in other batches are dropped with an anti-join on
+    ``reading_id`` (only that column is read back).
     """
     fresh = clean_telemetry(new_raw)
     existing = _existing_ids(spark, table_dir, exclude_batch=batch_id)
     if existing is not None:
         fresh = fresh.join(existing, "reading_id", "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+    fresh.write.parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}/attempt={run_id()}")
     return batch_id
 
 
@@ -57,12 +59,12 @@ def _existing_ids(spark: SparkSession, table_dir: str, exclude_batch: int):
         t = spark.read.parquet(table_dir)
     except Exception:  # no table yet
         return None
-    return t.where(F.col("batch_id") != exclude_batch).select("reading_id")
+    return latest_attempts(t.where(F.col("batch_id") != exclude_batch)).select("reading_id")
 
 
 def read_clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read a table written by :func:`append_readings` (batch column dropped)."""
-    return spark.read.parquet(table_dir).drop("batch_id")
+    return latest_attempts(spark.read.parquet(table_dir)).drop("batch_id", "attempt")
 
 
 def stream_ingest(spark: SparkSession, source_dir: str, table_dir: str,

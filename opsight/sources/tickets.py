@@ -41,10 +41,9 @@ def accepted_tickets(ingested: DataFrame) -> DataFrame:
 
 
 def write_ingested(ingested: DataFrame, out_dir: str) -> None:
-    """Accepted tickets to ``accepted/``, rejected ones with their reason to ``quarantine/``."""
-    ingested.where(F.col("accepted")).drop("rejected_reason").write.mode("overwrite").parquet(
-        f"{out_dir}/accepted")
-    ingested.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    """Accepted tickets to ``accepted/``, rejected ones with their reason to ``quarantine/`` (``out_dir`` must be new)."""
+    ingested.where(F.col("accepted")).drop("rejected_reason").write.parquet(f"{out_dir}/accepted")
+    ingested.where(~F.col("accepted")).write.parquet(f"{out_dir}/quarantine")
 
 
 def latest_extractions(screenshot_text: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ values and a late-reading count.  A reading whose timestamp is below the
 largest timestamp of earlier arrivals is late: it is counted and written to
 its own output, not scored.  Repeated deliveries are dropped with a
 watermark on arrival time, which keeps that state bounded too.  Each
-micro-batch writes to folders named by batch id, so a replayed batch
-overwrites its own output.
+micro-batch writes to a new folder named by batch id and attempt, and readers
+keep the newest attempt of each batch, so a replayed batch is counted once.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from opsight.functions.rounding import round_half_up
 from opsight.operators.risk import STAND_IN_ROWS, alert, risk_tier
+from opsight.session import latest_attempts, run_id
 from opsight.sources.tables import TELEMETRY_SCHEMA
 
 DEDUP_DELAY = "1 hour"
@@ -79,10 +80,11 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.where("kind = 'score'").drop("kind", "reading_id").write.mode("overwrite").parquet(
-            f"{out_dir}/scores/batch_id={batch_id}")
-        batch.where("kind = 'late'").select("server_id", "reading_id", "last_ts").write.mode(
-            "overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}")
+        attempt = run_id()
+        batch.where("kind = 'score'").drop("kind", "reading_id").write.parquet(
+            f"{out_dir}/scores/batch_id={batch_id}/attempt={attempt}")
+        batch.where("kind = 'late'").select("server_id", "reading_id", "last_ts").write.parquet(
+            f"{out_dir}/late/batch_id={batch_id}/attempt={attempt}")
         batch.unpersist()
 
     return (scored.writeStream.outputMode("update").foreachBatch(write)
@@ -92,7 +94,7 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
 
 def final_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest state per server: last_timestamp, score (4 places), tier, alert, late readings."""
-    s = spark.read.parquet(f"{out_dir}/scores")
+    s = latest_attempts(spark.read.parquet(f"{out_dir}/scores"))
     latest = s.groupBy("server_id").agg(F.max_by(F.struct("last_ts", "cpu_sum", "cpu_n", "late"),
                                                  F.col("batch_id")).alias("r"))
     raw = F.when(F.col("r.cpu_n") > 0, F.col("r.cpu_sum") / F.col("r.cpu_n") / 100.0)

@@ -4,9 +4,9 @@ Each micro-batch (``foreachBatch``): split accepted from rejected tickets
 (rejected go to a quarantine folder), normalise and key the text, decide
 ``from_cache`` per content key against the memo left by earlier batches,
 score each distinct text once, and write the resolutions plus a new memo
-version.  Outputs are written to folders named by batch id, and a batch
-reads only memo versions of earlier batches, so replaying a batch after a
-restart gives the same result.
+version.  Outputs go to new folders named by batch id and attempt, readers
+keep the newest attempt of each batch, and a batch reads only memo versions of
+earlier batches, so replaying a batch after a restart gives the same result.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from opsight.operators.memo import MEMO_CAPACITY
 from opsight.operators.ordering import global_row_number
 from opsight.plans import tickets as tp
+from opsight.session import latest_attempts, run_id
 from opsight.sources.tables import TICKETS_SCHEMA
 
 MEMO_TTL_MICROS = 24 * 3600 * 1_000_000
@@ -88,11 +89,13 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
         memo = _memo_before(spark, out_dir, batch_id)
         batch = batch.persist()
         res, rejected, entries = resolve_batch(batch, model, memo, screenshot_text)
-        res.write.mode("overwrite").parquet(f"{out_dir}/resolutions/batch_id={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        attempt = run_id()
+        res.write.parquet(f"{out_dir}/resolutions/batch_id={batch_id}/attempt={attempt}")
+        rejected.write.parquet(f"{out_dir}/quarantine/batch_id={batch_id}/attempt={attempt}")
         now = batch.agg(F.max(F.unix_micros(F.col("submitted_at").cast("timestamp")))).first()[0]
         if now is not None:
-            next_memo(memo, entries, int(now)).write.mode("overwrite").parquet(f"{out_dir}/memo/version={batch_id}")
+            next_memo(memo, entries, int(now)).write.parquet(
+                f"{out_dir}/memo/batch_id={batch_id}/attempt={attempt}")
         batch.unpersist()
 
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
@@ -104,11 +107,12 @@ def _memo_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame
         m = spark.read.parquet(f"{out_dir}/memo")
     except Exception:  # no memo written yet
         return None
-    prev = m.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
+    m = latest_attempts(m.where(F.col("batch_id") < batch_id))
+    prev = m.agg(F.max("batch_id")).first()[0]
     if prev is None:
         return None
-    return m.where(F.col("version") == prev).drop("version")
+    return m.where(F.col("batch_id") == prev).drop("batch_id", "attempt")
 
 
 def final_resolutions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/resolutions").drop("batch_id")
+    return latest_attempts(spark.read.parquet(f"{out_dir}/resolutions")).drop("batch_id", "attempt")
