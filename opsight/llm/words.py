@@ -82,15 +82,13 @@ class Words:
         return range_hashes(_BYTE[self.data], self.start, self.end)
 
     def shingles(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all runs of ``size`` words inside a row, and each row's bounds in them."""
+        """Hashes of all runs of ``size`` words inside a row, and the word at which each starts."""
         n = max(len(hashes) - size + 1, 0)
         out = np.zeros(n, np.uint64)
         for j in range(size):
             out += hashes[j : j + n] * _STEP[j]
-        inside = np.arange(n) + size <= np.repeat(self.first[1:], self.counts)[:n]
-        bounds = np.zeros(len(self.first), np.int64)
-        np.cumsum(np.maximum(self.counts - size + 1, 0), out=bounds[1:])
-        return mix(out[inside]), bounds
+        start = np.flatnonzero(np.arange(n) + size <= np.repeat(self.first[1:], self.counts)[:n])
+        return mix(out[start]), start
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
