@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm import language, licenses, mixing, pii, quality, rules, sharding
+from opsight.llm import decontaminate, language, licenses, mixing, neardup, pii, quality, rules, sharding
 from opsight.llm.tables import fold
 from opsight.sources.tables import table_path
 
@@ -71,3 +71,14 @@ def assign_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return sharding.assign_shards(_documents(spark, base_dir)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, and whether it is the one that stays."""
+    return neardup.group_near_duplicates(_documents(spark, base_dir))
+
+
+def find_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item, the place and how closely it is copied."""
+    benchmark = spark.read.parquet(table_path(base_dir, "benchmark"))
+    return decontaminate.find_contamination(_documents(spark, base_dir), benchmark)
