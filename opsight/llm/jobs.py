@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm import decontaminate, language, licenses, mixing, neardup, pii, quality, rules, sharding
+from opsight.llm import (decontaminate, language, licenses, mixing, neardup, pii, quality, rules, sharding,
+                         substrings)
 from opsight.llm.tables import fold
 from opsight.sources.tables import table_path
 
@@ -82,3 +83,10 @@ def find_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item, the place and how closely it is copied."""
     benchmark = spark.read.parquet(table_path(base_dir, "benchmark"))
     return decontaminate.find_contamination(_documents(spark, base_dir), benchmark)
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document, how many of them repeat earlier passages, and a digest of the rest."""
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return substrings.remove_repeated_passages(_documents(spark, base_dir)).select(
+        "doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
