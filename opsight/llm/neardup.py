@@ -113,7 +113,7 @@ def _likely_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame) ->
     """Pairs of bucket members of different groups whose signatures agree like those of near duplicates.
 
     Large buckets are compared in blocks, so a task never holds more than two
-    blocks of members.
+    blocks of members.  A pair that shares several buckets counts in the first.
     """
     placed = members.where("size > 2").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = (placed.groupBy("bucket", "size").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -122,12 +122,13 @@ def _likely_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame) ->
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("bucket", "id", "component", "own", F.least("own", "other").alias("i"),
                      F.greatest("own", "other").alias("j"))
-             .join(sketches.select(F.col("doc_id").alias("id"), "n_shingles", "signature"), "id"))
+             .join(sketches.select(F.col("doc_id").alias("id"), "n_shingles", "signature", "bands"), "id"))
 
     def compare(block: pa.Table) -> pa.Table:
         ids, component, own, size = (block[c].to_numpy() for c in ("id", "component", "own", "n_shingles"))
         registers = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-        i, j = block["i"][0].as_py(), block["j"][0].as_py()
+        bands = np.stack(block["bands"].to_numpy())
+        i, j, bucket = (block[c][0].as_py() for c in ("i", "j", "bucket"))
         left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
         found = [(left[:0], left[:0])]
         for k, x in enumerate(left):
@@ -135,12 +136,14 @@ def _likely_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame) ->
             y = y[(component[y] != component[x])
                   & (np.minimum(size[y], size[x]) >= THRESHOLD * np.maximum(size[y], size[x]))]
             y = y[(registers[y] == registers[x]).mean(axis=1) >= _LIKELY]
+            common = np.where(bands[y] == bands[x], bands[y], np.iinfo(np.int64).max).min(axis=1)
+            y = y[common == bucket]
             found.append((np.full(len(y), x), y))
         x, y = (ids[np.concatenate(side)] for side in zip(*found))
         return pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y)})
 
     key = members.schema["id"].dataType.simpleString()
-    return cells.groupBy("bucket", "i", "j").applyInArrow(compare, f"a {key}, b {key}").distinct()
+    return cells.groupBy("bucket", "i", "j").applyInArrow(compare, f"a {key}, b {key}")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
