@@ -128,5 +128,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     later = each.withColumn("rank", F.rank().over(order)).where("rank > 1")
     found = (later.groupBy("anchor", "doc_id", "start").agg(F.collect_set("window").alias("windows"))
              .groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "windows")).alias("found")))
-    return texts.join(found, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "found").mapInArrow(
+    # Both joins read the same rows by the same key, so the texts are shuffled once.
+    joined = named.join(found, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "found")
+    rest = texts.where("doc_id is null").select("*", F.lit(None).cast(found.schema["found"].dataType).alias("found"))
+    return joined.unionByName(rest).mapInArrow(
         _cut, f"doc_id {key}, n_words long, removed array<struct<start: long, end: long>>, kept_text string")
