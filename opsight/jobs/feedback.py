@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from opsight.operators import drift, evaluation
 from opsight.sources.tables import read_table
@@ -76,3 +77,25 @@ def drift_retrain(spark: SparkSession, base_dir: str) -> DataFrame:
     fb = load_feedback(spark, base_dir)
     events = drift.drift_events(drift.correctness(fb))
     return drift.retrain_decision(fb, events)
+
+
+def outage_warnings(spark: SparkSession, base_dir: str, hours: int = 6, merge_minutes: int = 30,
+                    threshold: float = evaluation.ALERT_THRESHOLD) -> DataFrame:
+    """Per outage, whether a score of the last ``hours`` warned of it and how early.
+
+    Reports of one server at most ``merge_minutes`` apart are one outage.
+    """
+    reports = read_table(spark, base_dir, "failures").dropDuplicates(["failure_id"]).select("server_id", "failed_at")
+    order = Window.partitionBy("server_id").orderBy("failed_at")
+    gap = F.timestamp_diff("SECOND", F.lag("failed_at").over(order), F.col("failed_at"))
+    runs = reports.withColumn("new", F.coalesce((gap > merge_minutes * 60).cast("int"), F.lit(0)))
+    outages = (runs.withColumn("run", F.sum("new").over(order)).groupBy("server_id", "run")
+               .agg(F.min("failed_at").alias("outage_at"), F.count(F.lit(1)).alias("reports")).drop("run"))
+    scores = load_feedback(spark, base_dir).select(F.col("server_id").alias("server"), "scored_at", "y_pred_prob")
+    near = ((F.col("server_id") == F.col("server")) & (F.col("scored_at") <= F.col("outage_at"))
+            & (F.col("scored_at") >= F.timestamp_add("HOUR", F.lit(-hours), F.col("outage_at"))))
+    warning = F.min(F.when(F.col("y_pred_prob") >= threshold, F.col("scored_at")))
+    found = outages.join(scores, near, "left").groupBy("server_id", "outage_at", "reports").agg(
+        F.count("scored_at").alias("scores"), F.max("y_pred_prob").alias("max_prob"), warning.alias("first"))
+    return found.select("server_id", "outage_at", "reports", "scores", "max_prob", F.col("first").isNotNull().alias("warned"),
+                        (F.timestamp_diff("MICROSECOND", F.col("first"), F.col("outage_at")) / 3.6e9).alias("lead_hours"))

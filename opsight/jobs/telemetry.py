@@ -60,6 +60,15 @@ def rate_of_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("reading_id", *fe.change_feature_names())
 
 
+def rolling_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean, deviation, maximum and range of the core metrics over each server's last 1, 6 and 24 readings."""
+    clean = load_clean(spark, base_dir).select("reading_id", "server_id", "timestamp", *GAUGES,
+                                               "error_log_count_1h", "crash_log_count_1h")
+    out = fe.window_features(fe.gap_fill(clean, keep_positions=True), changes=False, crash=False)
+    return out.select("reading_id", *[f"{m}_{stat}_{n}h" for m in fe.CORE_METRICS for n in fe.ROLLING_ROWS
+                                      for stat in ("mean", "std", "max", "range")])
+
+
 def crash_density(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = load_clean(spark, base_dir).select("reading_id", "server_id", "timestamp", "crash_log_count_1h")
     p = fe.positioned(clean)
@@ -132,7 +141,7 @@ def category_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = load_clean(spark, base_dir)
-    fit = clean.where(F.col("timestamp") < F.lit(cl.FIT_BEFORE).cast("timestamp_ntz"))
+    fit = clean.where(F.col("timestamp") < F.lit(str(cl.FIT_BEFORE)).cast("timestamp_ntz"))
     d = cl.category_dictionary(fit)
     codes = {"server_type": "type_code", "os_version": "os_code", "datacenter_region": "region_code",
              "client_id": "client_code"}
@@ -153,7 +162,7 @@ def _filled(spark: SparkSession, base_dir: str, keep_positions: bool = False) ->
 
 
 def _fit_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.col("timestamp") < F.lit(cl.FIT_BEFORE).cast("timestamp_ntz"))
+    return df.where(F.col("timestamp") < F.lit(str(cl.FIT_BEFORE)).cast("timestamp_ntz"))
 
 
 def standardize(spark: SparkSession, base_dir: str) -> DataFrame:

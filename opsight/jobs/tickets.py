@@ -128,7 +128,7 @@ def stored_model(spark: SparkSession, base_dir: str, kind: str, prepared: DataFr
 
 def _fixed(spark: SparkSession, base_dir: str):
     prepared = _prepared(spark, base_dir)
-    model = stored_model(spark, base_dir, "fixed", prepared)
+    model = tp.fit_fixed_scorer(prepared, read_table(spark, base_dir, "kb_articles"))
     acc = prepared.where(F.col("accepted"))
     return acc, model, tp.score_texts(tp.distinct_texts(acc), model)
 
@@ -177,7 +177,7 @@ def ticket_routing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ticket_resolve_fixed_scorer(spark: SparkSession, base_dir: str) -> DataFrame:
     prepared = _prepared(spark, base_dir)
-    model = stored_model(spark, base_dir, "fixed", prepared)
+    model = tp.fit_fixed_scorer(prepared, read_table(spark, base_dir, "kb_articles"))
     return tp.resolve(prepared.where(F.col("accepted")), model)
 
 
@@ -252,3 +252,20 @@ def ticket_classifier_evaluation(spark: SparkSession, base_dir: str) -> DataFram
     r = tp.score_texts(tp.distinct_texts(test), model)
     pred = tp.per_ticket(test, r["top"]).join(test.select("request_seq", "category"), "request_seq")
     return evaluation.classification_report(pred, truth="category", predicted="predicted_category")
+
+
+def ticket_label_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets whose text also occurs under another category, with the category that most of them carry.
+
+    Texts are counted per category before anything is joined back, so a text
+    that recurs endlessly is one small group.
+    """
+    tickets = _accepted(spark, base_dir).where("category is not null").select("request_seq", "content_key", "category")
+    counts = tickets.groupBy("content_key", "category").agg(F.count(F.lit(1)).alias("n"))
+    texts = counts.groupBy("content_key").agg(
+        F.count(F.lit(1)).alias("categories"), F.sum("n").alias("tickets"),
+        F.min(F.struct((-F.col("n")).alias("order"), "category")).alias("most")).where("categories > 1")
+    return tickets.join(texts, "content_key").select(
+        "request_seq", "content_key", "category", F.col("most.category").alias("majority_category"),
+        (-F.col("most.order") / F.col("tickets")).alias("agreement"),
+        (F.col("category") != F.col("most.category")).alias("suspect"))

@@ -26,7 +26,7 @@ MAX_LOOKBACK = 24
 
 DEFAULT_AGE_DAYS = 365.0
 UNREADABLE_MAINTENANCE_DAYS = 999.0
-MAINTENANCE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss")
+MAINTENANCE_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
 def rolling_feature_names() -> list[str]:
@@ -72,12 +72,13 @@ def error_ratio(e: Column, w: Column) -> Column:
 
 def parse_maintenance_date(c: Column) -> Column:
     """'YYYY-MM-DD', 'YYYY-MM-DDTHH:MM:SS' or 'YYYY-MM-DD HH:MM:SS'; else null."""
-    parsed = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in MAINTENANCE_FORMATS]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    return F.when(c.rlike(MAINTENANCE_DATE), c.try_cast("timestamp_ntz"))
 
 
 def days_since(ts: Column, when_col: Column) -> Column:
-    micros = F.unix_micros(ts.cast("timestamp")) - F.unix_micros(when_col.cast("timestamp"))
+    # An interval between local times: casting them to instants would shift those in a clock change.
+    day, hour, minute, second = (F.extract(F.lit(part), ts - when_col) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    micros = ((day.cast("bigint") * 24 + hour) * 60 + minute) * 60_000_000 + second * 1_000_000
     return micros.cast("double") / F.lit(86_400_000_000.0)
 
 

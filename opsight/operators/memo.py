@@ -52,7 +52,7 @@ def retain(old_memo: DataFrame, new_entries: DataFrame, capacity: int = MEMO_CAP
 
 
 def split_by_time(tickets: DataFrame, cut: dt.datetime):
-    c = F.lit(cut).cast("timestamp_ntz")
+    c = F.lit(str(cut)).cast("timestamp_ntz")
     return tickets.where(F.col("submitted_at") < c), tickets.where(F.col("submitted_at") >= c)
 
 

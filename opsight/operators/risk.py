@@ -108,7 +108,7 @@ def maintenance_window(scores: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
         "server_id",
         prob.alias("failure_probability"),
         tier.alias("risk_tier"),
-        F.timestamp_add("HOUR", delay, F.lit(as_of).cast("timestamp_ntz")).alias("scheduled_maintenance"),
+        F.timestamp_add("HOUR", delay, F.lit(str(as_of)).cast("timestamp_ntz")).alias("scheduled_maintenance"),
         (tier == "CRITICAL").alias("alert_immediately"),
         round_half_up(prob * HOURS_SAVED_PER_UNIT_SCORE, 2).alias("estimated_downtime_prevented_h"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "opsight.work.dir"
 # Bumped whenever stored state (fitted models, stream checkpoints) changes shape
 # or meaning, so state written by an older version is never picked up.
-STATE_VERSION = "3"
+STATE_VERSION = "4"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -99,6 +99,12 @@ def run_id() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def latest_complete(spark: SparkSession, parent: str, marker: str = "meta") -> str | None:
     """The newest sub-folder of ``parent`` that holds ``marker`` (folders are named by run id)."""
     jvm = spark.sparkContext._jvm
@@ -108,7 +114,7 @@ def latest_complete(spark: SparkSession, parent: str, marker: str = "meta") -> s
         return None
     names = sorted((st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()), reverse=True)
     for name in names:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{parent.rstrip('/')}/{name}/{marker}")):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{parent.rstrip('/')}/{name}/{marker}/_SUCCESS")):
             return f"{parent.rstrip('/')}/{name}"
     return None
 

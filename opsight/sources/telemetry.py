@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opsight.session import latest_attempts, run_id
+from opsight.session import latest_attempts, path_exists, run_id
 from opsight.sources.tables import TELEMETRY_SCHEMA
 
 SERVER_ORDER = ("timestamp", "reading_id")
@@ -55,10 +55,9 @@ def append_readings(spark: SparkSession, new_raw: DataFrame, table_dir: str,
 
 
 def _existing_ids(spark: SparkSession, table_dir: str, exclude_batch: int):
-    try:
-        t = spark.read.parquet(table_dir)
-    except Exception:  # no table yet
+    if not path_exists(spark, table_dir):
         return None
+    t = spark.read.parquet(table_dir)
     return latest_attempts(t.where(F.col("batch_id") != exclude_batch)).select("reading_id")
 
 

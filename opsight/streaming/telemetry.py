@@ -4,8 +4,8 @@ Per server, Structured Streaming keeps a small state: the largest timestamp
 seen, the last non-null cpu value (for forward fill), the last six filled
 values and a late-reading count.  A reading whose timestamp is below the
 largest timestamp of earlier arrivals is late: it is counted and written to
-its own output, not scored.  Repeated deliveries are dropped with a
-watermark on arrival time, which keeps that state bounded too.  Each
+its own output, not scored.  Copies of a reading share their arrival time, so the
+ids of a server's latest arrivals are all that is kept to drop repeats.  Each
 micro-batch writes to a new folder named by batch id and attempt, and readers
 keep the newest attempt of each batch, so a replayed batch is counted once.
 """
@@ -23,8 +23,8 @@ from opsight.operators.risk import STAND_IN_ROWS, alert, risk_tier
 from opsight.session import latest_attempts, run_id
 from opsight.sources.tables import TELEMETRY_SCHEMA
 
-DEDUP_DELAY = "1 hour"
-STATE_SCHEMA = "max_ts long, last_cpu double, recent array<double>, last_ts long, late long"
+STATE_SCHEMA = ("max_ts long, last_cpu double, recent array<double>, last_ts long, late long, "
+                "arrived long, arrived_ids array<long>")
 OUT_SCHEMA = ("kind string, server_id string, reading_id long, last_ts long, cpu_sum double, "
               "cpu_n long, late long")
 
@@ -32,39 +32,43 @@ OUT_SCHEMA = ("kind string, server_id string, reading_id long, last_ts long, cpu
 def _update(key, batches, state):
     server = key[0]
     if state.exists:
-        max_ts, last_cpu, recent, last_ts, late = state.get
+        max_ts, last_cpu, recent, last_ts, late, arrived, arrived_ids = state.get
         recent = list(recent) if recent is not None else []
     else:
-        max_ts, last_cpu, recent, last_ts, late = None, None, [], None, 0
+        max_ts, last_cpu, recent, last_ts, late, arrived, arrived_ids = None, None, [], None, 0, None, []
     out = []
-    for pdf in batches:
-        pdf = pdf.sort_values(["received_us", "reading_id"], kind="mergesort")
-        for rid, ts, cpu in zip(pdf["reading_id"], pdf["ts_us"], pdf["cpu_usage_pct"]):
-            ts = int(ts)
-            if max_ts is not None and ts < max_ts:
-                late += 1
-                out.append(("late", server, int(rid), ts, None, None, None))
-                continue
-            max_ts = ts if max_ts is None else max(max_ts, ts)
-            last_ts = max_ts
-            if cpu is not None and not (isinstance(cpu, float) and np.isnan(cpu)):
-                last_cpu = float(cpu)
-            recent.append(last_cpu)
-            recent = recent[-STAND_IN_ROWS:]
+    # Spark hands over a large group in pieces; arrival order holds only over all of them.
+    pdf = pd.concat(list(batches)).drop_duplicates("reading_id")
+    pdf = pdf[~((pdf["received_us"] == arrived) & pdf["reading_id"].isin(list(arrived_ids)))]
+    pdf = pdf.sort_values(["received_us", "reading_id"], kind="mergesort")
+    for rid, ts, cpu in zip(pdf["reading_id"], pdf["ts_us"], pdf["cpu_usage_pct"]):
+        ts = int(ts)
+        if max_ts is not None and ts < max_ts:
+            late += 1
+            out.append(("late", server, int(rid), ts, None, None, None))
+            continue
+        max_ts = last_ts = ts
+        if cpu is not None and not (isinstance(cpu, float) and np.isnan(cpu)):
+            last_cpu = float(cpu)
+        recent.append(last_cpu)
+        recent = recent[-STAND_IN_ROWS:]
+    if len(pdf) and (arrived is None or pdf["received_us"].max() >= arrived):
+        newest = int(pdf["received_us"].max())
+        ids = [int(i) for i in pdf.loc[pdf["received_us"] == newest, "reading_id"]]
+        arrived, arrived_ids = newest, ids + (list(arrived_ids) if newest == arrived else [])
     vals = [v for v in recent if v is not None and not np.isnan(v)]
-    state.update((max_ts, last_cpu, recent, last_ts, late))
+    state.update((max_ts, last_cpu, recent, last_ts, late, arrived, [int(i) for i in arrived_ids]))
     out.append(("score", server, None, last_ts, float(sum(vals)) if vals else None, len(vals), late))
     yield pd.DataFrame(out, columns=["kind", "server_id", "reading_id", "last_ts", "cpu_sum", "cpu_n", "late"])
 
 
 def prepared_stream(stream: DataFrame) -> DataFrame:
-    """NaN -> null, stamped timestamps, microsecond keys, repeats dropped."""
+    """NaN -> null, stamped timestamps and microsecond keys."""
     s = stream.select(
         "reading_id", "server_id",
         F.coalesce(F.col("timestamp"), F.col("received_at")).alias("ts"),
         F.col("received_at").cast("timestamp").alias("received_ts"),
         F.when(F.isnan("cpu_usage_pct"), None).otherwise(F.col("cpu_usage_pct")).alias("cpu_usage_pct"))
-    s = s.withWatermark("received_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(["reading_id"])
     return s.select("reading_id", "server_id", "cpu_usage_pct",
                     F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
                     F.unix_micros("received_ts").alias("received_us"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from opsight.operators.memo import MEMO_CAPACITY
 from opsight.operators.ordering import global_row_number
 from opsight.plans import tickets as tp
-from opsight.session import latest_attempts, run_id
+from opsight.session import latest_attempts, path_exists, run_id
 from opsight.sources.tables import TICKETS_SCHEMA
 
 MEMO_TTL_MICROS = 24 * 3600 * 1_000_000
@@ -103,10 +103,9 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
 
 
 def _memo_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        m = spark.read.parquet(f"{out_dir}/memo")
-    except Exception:  # no memo written yet
+    if not path_exists(spark, f"{out_dir}/memo"):
         return None
+    m = spark.read.parquet(f"{out_dir}/memo")
     m = latest_attempts(m.where(F.col("batch_id") < batch_id))
     prev = m.agg(F.max("batch_id")).first()[0]
     if prev is None:
