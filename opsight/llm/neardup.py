@@ -172,7 +172,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = members.join(pivots, "bucket").where("id != pivot").select(
         F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
 
-    needed = docs.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # The candidates grow with the corpus, so this join shuffles at every size.
+    candidates = members.select(F.col("id").alias("doc_id")).distinct().hint("merge")
+    needed = docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")
     needed = written(needed.dropDuplicates(["doc_id"]), "needed")
     links = written(verify(pairs, needed), "links")
     more = _likely_pairs(members, components(links), texts)
