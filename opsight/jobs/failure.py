@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsight.jobs.telemetry import load_clean, load_failures
-from opsight.operators import anomaly, cleaning, features, impute, models, risk
+from opsight.functions.rounding import round_half_up
+from opsight.operators import anomaly, cleaning, features, impute, models, risk, sequence, trees
 from opsight.plans import failure as fp
 from opsight.session import run_id, work_dir
-from opsight.sources.tables import MEASURES
+from opsight.sources.tables import MEASURES, read_table
 
 
 def telemetry_clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,6 +84,26 @@ def failure_risk_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def failure_predict_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk of every server's latest reading by the stored tree model ``failure_trees``; writes the predictions.
+
+    Nothing is fitted.  Features look back 24 readings at most, so only the last
+    readings of a server get them.
+    """
+    clean = load_clean(spark, base_dir)
+    cutoff = features.percentile_cutoff(clean, "app_restart_count_1h")
+    recent = sequence.last_rows_per_key(features.gap_fill(clean, keep_positions=True), fp.HISTORY_ROWS)
+    rows = features.feature_matrix(recent, cutoff, keep=["server_id", "reading_id", sequence.POS])
+    latest = rows.groupBy("server_id").agg(F.max_by(F.struct(*rows.columns[1:]), sequence.POS).alias("row"))
+    prob = trees.tree_probability(read_table(spark, base_dir, "failure_trees"))
+    scored = latest.select("server_id", "row.*").select("server_id", "reading_id", prob.alias("prob"))
+    blend = risk.blend_without_sequence(F.col("prob"))
+    out = f"{work_dir(spark)}/latest_predictions/{run_id()}"
+    scored.select("*", round_half_up(blend, 4).alias("failure_prob"), risk.alert(blend).alias("alert"),
+                  risk.risk_tier(blend).alias("risk_tier")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def maintenance_planning(spark: SparkSession, base_dir: str, as_of: dt.datetime = risk.DEFAULT_AS_OF,
                          out_dir: str | None = None) -> DataFrame:
     """Score, tier, schedule in slots of ten; write schedule, fleet summary and JSON export."""

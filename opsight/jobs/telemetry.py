@@ -69,6 +69,13 @@ def rolling_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                                       for stat in ("mean", "std", "max", "range")])
 
 
+def feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 131 model features of every reading, from gap-filled gauges; nulls as 0."""
+    clean = load_clean(spark, base_dir)
+    cutoff = fe.percentile_cutoff(clean, "app_restart_count_1h")
+    return fe.feature_matrix(fe.gap_fill(clean, keep_positions=True), cutoff, keep=["reading_id"])
+
+
 def crash_density(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = load_clean(spark, base_dir).select("reading_id", "server_id", "timestamp", "crash_log_count_1h")
     p = fe.positioned(clean)

@@ -141,6 +141,33 @@ def kb_search_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
     return tp.per_ticket(acc, hits).select("request_seq", "rank", "article_id", "score")
 
 
+def kb_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category: tickets, articles, and how often a ticket's best matches belong to its category.
+
+    Tickets are counted per text and category before the matches are joined, so
+    a text that recurs endlessly is one row.
+    """
+    labelled = _accepted(spark, base_dir).where("category is not null")
+    articles, kb_vocab, kb_index = tp.fit_kb(read_table(spark, base_dir, "kb_articles"))
+    hits = retrieval.search_tfidf(tp.distinct_texts(labelled), "text_id", "normalized", kb_vocab, kb_index, articles)
+    best = F.col("rank") == 1
+    matches = hits.join(articles.select("article_id", F.col("category").alias("found")), "article_id").groupBy("text_id").agg(
+        F.max(F.when(best, F.col("found"))).alias("first"), F.max(F.when(best, F.col("score"))).alias("score"),
+        F.collect_set("found").alias("found"))
+    counts = labelled.groupBy("text_id", "category").agg(F.count(F.lit(1)).alias("n")).join(matches, "text_id", "left")
+
+    def share(holds):
+        return F.sum(F.when(holds, F.col("n")).otherwise(0)) / F.sum("n")
+
+    tickets = counts.groupBy("category").agg(
+        F.sum("n").alias("tickets"), share(F.col("first") == F.col("category")).alias("top1_share"),
+        share(F.array_contains("found", F.col("category"))).alias("top3_share"),
+        (F.sum(F.coalesce("score", F.lit(0.0)) * F.col("n")) / F.sum("n")).alias("mean_score"))
+    sizes = articles.groupBy("category").agg(F.count(F.lit(1)).alias("articles"))
+    return tickets.join(sizes, "category", "full").fillna(0, ["tickets", "articles"]).select(
+        "category", "tickets", "articles", "top1_share", "top3_share", "mean_score")
+
+
 def suggested_solutions(spark: SparkSession, base_dir: str) -> DataFrame:
     acc = _accepted(spark, base_dir)
     articles, kb_vocab, kb_index = tp.fit_kb(read_table(spark, base_dir, "kb_articles"))

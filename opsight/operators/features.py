@@ -156,11 +156,11 @@ def feature_matrix(imputed: DataFrame, restart_cutoff: float | None,
                    keep: Sequence[str] = ("reading_id", "server_id", "timestamp")) -> DataFrame:
     """131 named DOUBLE features per reading, nulls as 0.
 
-    ``imputed`` is cleaned telemetry (gap filled and neighbour filled) that
-    still carries ``last_maintenance_date``; ``restart_cutoff`` is the fitted
-    95th percentile of restarts.
+    ``imputed`` is cleaned, gap-filled telemetry that still carries
+    ``last_maintenance_date``, and its positions if they are to be used again;
+    ``restart_cutoff`` is the fitted 95th percentile of restarts.
     """
-    p = positioned(imputed, chunk_rows)
+    p = imputed if seq.POS in imputed.columns else positioned(imputed, chunk_rows)
     wf = window_features(p, chunk_rows=chunk_rows)
     lf = log_and_maintenance_features(wf, restart_cutoff)
     names = feature_names()

@@ -57,7 +57,7 @@ def search_tfidf(queries: DataFrame, id_col: str, normalized_col: str, vocab: Da
     pad_ids = F.array(*[F.lit(r["article_id"]) for r in lowest.collect()])
     pads = queries.select(id_col, F.explode(pad_ids).alias("article_id"), F.lit(0.0).alias("s"))
     scored = hits.unionByName(pads).groupBy(id_col, "article_id").agg(F.sum("s").alias("score"))
-    top = top_k_per_group(scored, [id_col], [F.col("score").desc(), F.col("article_id").asc()], k)
+    top = top_k_per_group(scored, [id_col], [F.round("score", 9).desc(), F.col("article_id").asc()], k)
     return top.select(id_col, F.col("rank").cast("int").alias("rank"), "article_id", "score")
 
 
