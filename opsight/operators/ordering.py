@@ -14,7 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 32
+ROWS_PER_RANGE = 500_000
+
+
+def _ranges(df: DataFrame, n_ranges: int | None) -> int:
+    """The given number of ranges, or as many as keep each at about ``ROWS_PER_RANGE`` rows."""
+    return n_ranges or df.count() // ROWS_PER_RANGE + 1
 
 
 def _cut_points(df: DataFrame, key: str, n_ranges: int) -> list:
@@ -26,8 +31,8 @@ def _cut_points(df: DataFrame, key: str, n_ranges: int) -> list:
     return sorted({float(q) for q in (qs or []) if q is not None})
 
 
-def _reuse(df: DataFrame, n_ranges: int) -> DataFrame:
-    if n_ranges <= 1:
+def _reuse(df: DataFrame, n_ranges: int | None) -> DataFrame:
+    if n_ranges == 1:
         return df
     from pyspark import StorageLevel
 
@@ -35,13 +40,13 @@ def _reuse(df: DataFrame, n_ranges: int) -> DataFrame:
 
 
 def range_index(df: DataFrame, key: str, ascending: bool = True,
-                n_ranges: int = DEFAULT_RANGES, group_cols: Sequence[str] = ()) -> Column:
+                n_ranges: int | None = None, group_cols: Sequence[str] = ()) -> Column:
     """Range number of each row's ``key``; ranges follow the sort direction.
 
     Nulls go first when ascending and last when descending, as in Spark's
     default null ordering.
     """
-    cuts = _cut_points(df, key, n_ranges)
+    cuts = _cut_points(df, key, _ranges(df, n_ranges))
     k = F.col(key).cast("double")
     if not cuts:
         idx = F.lit(0)
@@ -61,7 +66,7 @@ def _sort_col(name: str, ascending: bool) -> Column:
 
 def global_row_number(df: DataFrame, key: str, ascending: bool = True,
                       tiebreak: Sequence[str] = (), out: str = "row_number",
-                      n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+                      n_ranges: int | None = None) -> DataFrame:
     """1-based position of each row in the order (key, *tiebreak ascending).
 
     The input is persisted first: the cut points and the ranking both read it.
@@ -82,7 +87,7 @@ def global_row_number(df: DataFrame, key: str, ascending: bool = True,
 
 def running_sums(df: DataFrame, key: str, value_cols: Sequence[str], ascending: bool = True,
                  group_cols: Sequence[str] = (), prefix: str = "cum_",
-                 n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+                 n_ranges: int | None = None) -> DataFrame:
     """Inclusive running sums of ``value_cols`` in ``key`` order per group.
 
     ``key`` must be unique within a group (sum duplicates first).  Offsets come
@@ -106,15 +111,17 @@ def running_sums(df: DataFrame, key: str, value_cols: Sequence[str], ascending:
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
-                    salt_col: str | None = None, salts: int = 16, rank_col: str = "rank") -> DataFrame:
+                    salt_col: str | None = None, salts: int | None = None, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, with their 1-based rank.
 
     Two phases keep a hot group from landing on one task: rows are first
     ranked inside (group, salt) sub-groups, where salt is a hash of
     ``salt_col``, and only each sub-group's first ``k`` rows move on to the
-    final per-group ranking.
+    final per-group ranking.  There are as many salts as shuffle partitions
+    unless ``salts`` says otherwise.
     """
     g = list(group_cols)
+    salts = salts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if salt_col is not None and salts > 1:
         salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salts)))
         w1 = Window.partitionBy(*(g + ["_salt"])).orderBy(*order)
