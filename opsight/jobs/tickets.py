@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from opsight.functions import text as tx
 from opsight.operators import evaluation, memo, retrieval
 from opsight.plans import tickets as tp
-from opsight.session import latest_complete, run_id, work_dir
+from opsight.session import folder_key, latest_complete, run_id, work_dir
 from opsight.sources.tables import read_table
 from opsight.sources.tickets import ingest_tickets, merge_screenshot_text
 
@@ -115,7 +115,7 @@ def stored_model(spark: SparkSession, base_dir: str, kind: str, prepared: DataFr
     Fitted and written under the work folder on first use, then loaded, so
     every job that scores tickets shares one fit.
     """
-    root = f"{work_dir(spark)}/ticket_model/{kind}/{tp.folder_key(base_dir)}"
+    root = f"{work_dir(spark)}/ticket_model/{kind}/{folder_key(base_dir)}"
     path = None if refit else latest_complete(spark, root)
     if path is None:
         prepared = prepared if prepared is not None else _prepared(spark, base_dir)

@@ -13,9 +13,7 @@ window features, and the latest one is scored.
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
 import time
 from dataclasses import dataclass, field
 
@@ -24,7 +22,7 @@ from pyspark.sql import functions as F
 
 from opsight.operators import anomaly, cleaning, features, impute, models, risk
 from opsight.operators import sequence as seq
-from opsight.session import cut_lineage, keep, latest_complete, run_id, work_dir
+from opsight.session import cut_lineage, folder_key, keep, latest_complete, run_id, work_dir
 from opsight.sources.tables import COUNTS, GAUGES, MEASURES
 
 MODEL_FEATURES = features.feature_names() + ["anomaly_score"]
@@ -125,7 +123,7 @@ def fit(clean: DataFrame, failures: DataFrame, train_filter=None, with_sequence:
         win = windows_table(meas, scaler).select("reading_id", "server_id", "window").join(labels, "reading_id")
         win_train = win if train_filter is None else win.where(train_filter)
         mlp = models.fit_sequence_classifier(win_train)
-    donors = imputed.select("reading_id", "client_id", *MEASURES)
+    donors = meas.select("reading_id", "client_id", *MEASURES)  # not filled from neighbours: only measured values donate
     model = FailureModel(cutoff, scaler, donors, cleaning.category_dictionary(clean), forest, gbt, mlp,
                          {"fit_seconds": round(time.time() - t0, 3)})
     return model, scored
@@ -159,8 +157,7 @@ def predictions(scores: DataFrame) -> DataFrame:
 
 def model_root(spark: SparkSession, base_dir: str) -> str:
     """Folder of this input folder's model versions (one sub-folder per fit, named by run id)."""
-    key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/failure_model/{key}"
+    return f"{work_dir(spark)}/failure_model/{folder_key(base_dir)}"
 
 
 def new_model_path(spark: SparkSession, base_dir: str) -> str:

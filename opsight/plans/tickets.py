@@ -171,13 +171,6 @@ def class_margins_for(texts: DataFrame, model: TicketModel) -> DataFrame:
                                   model.intercepts)
 
 
-def folder_key(base_dir: str) -> str:
-    import hashlib
-    import os
-
-    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
-
-
 def save_model(model: TicketModel, path: str) -> None:
     """Persist vocabulary, coefficients, intercepts and the KB index as Parquet."""
     import json

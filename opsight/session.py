@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "opsight.work.dir"
 # Bumped whenever stored state (fitted models, stream checkpoints) changes shape
 # or meaning, so state written by an older version is never picked up.
-STATE_VERSION = "4"
+STATE_VERSION = "5"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -99,6 +100,12 @@ def run_id() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def folder_key(base_dir: str) -> str:
+    """A short name for an input folder, under which its fitted state is stored."""
+    place = base_dir.rstrip("/") if ":" in base_dir else os.path.abspath(base_dir)
+    return hashlib.sha1(place.encode()).hexdigest()[:16]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any storage that Spark reads."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
