@@ -1,8 +1,9 @@
 """Ticket-text functions as native Column expressions.
 
 Every step is a built-in Spark expression (``replace``, ``regexp_replace``,
-``translate``, higher-order array functions), so normalisation runs inside
-whole-stage code generation with no Python on the executors.  Patterns carry
+``translate``, higher-order array functions), so normalisation runs with no
+Python on the executors.  Only the accents of texts with characters beyond the
+Latin and neighbouring scripts are stripped in Arrow batches.  Patterns carry
 ``(?U)`` so ``\\s``, ``\\S``, ``\\d`` and ``\\b`` follow Unicode, and the
 repeat pattern carries ``(?d)`` so ``.`` excludes only the newline.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 import unicodedata
 from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +56,8 @@ ABBREVIATIONS = {
     "svc": "service", "srv": "server", "err": "error",
 }
 
+# Characters that the accent tables below do not cover: kana, Hangul, presentation forms, mathematical letters.
+BEYOND_TABLES = r"[\x{2500}-\x{FAFF}\x{FB50}-\x{FEFF}\x{FFF0}-\x{10FFFF}]"
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 # Private-use character marking text that needs a multi-character expansion.
 SENTINEL = "\ue000"
@@ -144,21 +148,35 @@ def _accent_tables():
     return "".join(src) + "".join(drop), "".join(dst), multi
 
 
+def _decompose(text: str) -> str:
+    return "".join(ch for ch in unicodedata.normalize("NFKD", text) if not unicodedata.combining(ch))
+
+
+@lru_cache(maxsize=1)
+def _decompose_batches():
+    @F.pandas_udf("string")
+    def decompose(texts: pd.Series) -> pd.Series:
+        return texts.map(_decompose, na_action="ignore")
+    return decompose
+
+
 def strip_accents(c: Column) -> Column:
-    """Compatibility-decompose and drop combining marks (Latin and common ranges).
+    """Compatibility-decompose and drop combining marks.
 
-    Rows holding a multi-character expansion are found with one ``translate``
+    Texts with characters that the tables lack go through Python in Arrow
+    batches, where all other rows are null and cost nothing.  Of the rest, rows holding a multi-character expansion are found with one ``translate``
     to a private-use sentinel (a constant-time lookup per character); only
     those rows run the ``replace`` chain.
     """
     matching, replace, multi = _accent_tables()
+    other = _decompose_batches()(F.when(c.rlike(BEYOND_TABLES), c))
     expanded = c
     for ch, d in multi:
         expanded = F.replace(expanded, F.lit(ch), F.lit(d))
     sources = "".join(ch for ch, _ in multi)
     flagged = F.instr(F.translate(c, sources, SENTINEL * len(sources)), SENTINEL) > 0
     c = F.when(flagged, expanded).otherwise(c)
-    return F.translate(c, matching, replace)
+    return F.coalesce(other, F.translate(c, matching, replace))
 
 
 def word_tokens(c: Column) -> Column:

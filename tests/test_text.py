@@ -58,6 +58,24 @@ def test_terms_match_python(spark, data_root):
     assert not bad, bad[:3]
 
 
+# Made-up strings from several scripts with the terms that each must give.
+TERMS = [
+    ("Caf\u00e9 d\u00e9j\u00e0 vu ok", ["cafe", "deja", "vu", "ok", "cafe deja", "deja vu", "vu ok"]),
+    ("\u304c\u304e", ["\u304b\u304d"]),
+    ("\U0001d5ba\U0001d5bb x", ["ab"]),
+    ("\ud55c", ["\u1112\u1161\u11ab"]),
+    ("\uff76\uff9e\uff76", ["\u30ab\u30ab"]),
+    ("\U0001f600 up", ["up"]),
+    ("", []),
+]
+
+
+def test_terms_of_many_scripts(spark):
+    df = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(TERMS)], "i int, t string")
+    got = {r["i"]: r["n"] for r in df.select("i", tx.classifier_terms(F.col("t")).alias("n")).collect()}
+    assert [got[i] for i in range(len(TERMS))] == [n for _, n in TERMS]
+
+
 @pytest.mark.parametrize("text,expected", [("abc", "ba7816bf8f01cfea")])
 def test_content_key_value(spark, text, expected):
     row = spark.createDataFrame([(text,)], "t string").select(tx.content_key(F.col("t")).alias("k")).first()
