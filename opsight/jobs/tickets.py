@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from opsight.functions import text as tx
 from opsight.operators import evaluation, memo, retrieval
+from opsight.plans import daily
 from opsight.plans import tickets as tp
 from opsight.session import folder_key, latest_complete, run_id, work_dir
 from opsight.sources.tables import read_table
@@ -208,6 +209,17 @@ def ticket_resolve_fixed_scorer(spark: SparkSession, base_dir: str) -> DataFrame
     return tp.resolve(prepared.where(F.col("accepted")), model)
 
 
+def ticket_resolve_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resolutions of all tickets from one run per day, each scoring only texts without a remembered answer."""
+    prepared = _prepared(spark, base_dir)
+    model = tp.fit_fixed_scorer(prepared, read_table(spark, base_dir, "kb_articles"))
+    return daily.resolve_daily(
+        prepared.where(F.col("accepted")), lambda texts: tp.answer_texts(texts, model),
+        f"{work_dir(spark)}/ticket_runs/{run_id()}").select(
+        "request_seq", "ticket_id", "answered_on", "from_cache", "predicted_category", "confidence",
+        "needs_human_review", "suggested_solutions", "auto_resolvable")
+
+
 def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     acc, _, r = _fixed(spark, base_dir)
     test = tp.ordered_split(acc).where(F.col("split") == "test")

@@ -150,12 +150,16 @@ def per_ticket(tickets: DataFrame, per_text: DataFrame) -> DataFrame:
     return tickets.select("request_seq", "text_id").join(per_text, "text_id").drop("text_id")
 
 
+def answer_texts(texts: DataFrame, model: TicketModel) -> DataFrame:
+    """One row per text: category, confidence, solutions and routing."""
+    r = score_texts(texts, model)
+    return (r["top"].select("text_id", "predicted_category", "confidence")
+            .join(r["routes"], "text_id").join(r["solutions"], "text_id"))
+
+
 def resolve(accepted: DataFrame, model: TicketModel) -> DataFrame:
     """One row per accepted ticket: category, confidence, solutions, routing, from_cache."""
-    texts = distinct_texts(accepted)
-    r = score_texts(texts, model)
-    answers = (r["top"].select("text_id", "predicted_category", "confidence")
-               .join(r["routes"], "text_id").join(r["solutions"], "text_id"))
+    answers = answer_texts(distinct_texts(accepted), model)
     firsts = memo.first_per_key(accepted)
     t = (accepted.select("request_seq", "ticket_id", "content_key", "text_id")
          .join(firsts, "content_key")
