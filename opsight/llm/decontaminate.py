@@ -1,4 +1,4 @@
-"""Benchmark decontamination: rare n-gram seeds find passages, Smith-Waterman alignment scores them."""
+"""Benchmark decontamination: shared n-grams find passages, Smith-Waterman alignment scores them."""
 
 from __future__ import annotations
 
@@ -8,9 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from opsight.llm.tables import written
 from opsight.llm.words import LOWER, PUNCTUATION, Words, split_words, text_slices
 
 SEED_WORDS = 3
@@ -58,8 +56,8 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _passages(index: SeedIndex, grams: np.ndarray, at: np.ndarray, words: Words) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
-    """Row, item, first and last word, and seed hits of every stretch of a row that shares n-grams with an item."""
+def _passages(index: SeedIndex, grams: np.ndarray, at: np.ndarray, words: Words) -> Iterator[tuple[int, int, int, int]]:
+    """Row, item, first and last word (exclusive) of every stretch of a row that shares n-grams with an item."""
     gram, entry = index.hits(grams)
     if not len(gram):
         return
@@ -73,7 +71,7 @@ def _passages(index: SeedIndex, grams: np.ndarray, at: np.ndarray, words: Words)
         r, i = int(row[hits[0]]), int(item[hits[0]])
         lead = int((index.place[entry[hits]]).max()) + 10
         yield (r, i, max(int(place[hits[0]]) - lead, int(words.first[r])),
-               min(int(place[hits[-1]]) + int(index.length[i]) + 10, int(words.first[r + 1])), grams[gram[order[hits]]])
+               min(int(place[hits[-1]]) + int(index.length[i]) + 10, int(words.first[r + 1])))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
@@ -81,10 +79,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
     words (``start``, ``end``, counted from 0 without punctuation) where the copy stands.
 
     ``score`` is the alignment score against that of a full copy, at least
-    ``least``.  The seeds of an item are the rarer half of its n-grams, by the
-    passages of all documents that hold them; rarity is relative, so an item
-    that leaked everywhere keeps its seeds.  Null and empty texts, and items of
-    fewer than three words, match nothing.
+    ``least``.  Every passage that holds three words in a row of an item is
+    aligned with it, unless the words they share are too few for that score.
+    Null and empty texts, and items of fewer than three words, match nothing.
     """
     words_of = benchmark.where("text is not null and item_id is not null").select("item_id", "text")
     passes = (words_of.agg(F.sum(F.length("text"))).first()[0] or 0) // (4 * _PASS_WORDS) + 1
@@ -107,43 +104,29 @@ def _one_pass(docs: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
+            out = []
             for first_row, data, offsets in text_slices(batch.column("text")):
                 words = split_words(LOWER[data], offsets, PUNCTUATION)
                 hashes = words.hashes()
-                rows = [(first_row + r, i, a - int(words.first[r]), hashes[a:b].view(np.int64), np.unique(seeds).view(np.int64))
-                        for r, i, a, b, seeds in _passages(index, *words.shingles(hashes, SEED_WORDS), words)]
-                if rows:
-                    row, item, start, passage, seeds = zip(*rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(row)), pa.array(item, pa.int32()), pa.array(start, pa.int64()),
-                         pa.array(passage, pa.list_(pa.int64())), pa.array(seeds, pa.list_(pa.int64()))],
-                        ["doc_id", "item", "start", "passage", "seeds"])
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    passages = written(docs.select("doc_id", "text").mapInArrow(
-        search, f"doc_id {key}, item int, start long, passage array<long>, seeds array<long>"), "passages")
-    seen = passages.select("item", F.explode("seeds").alias("seed")).groupBy("item", "seed").agg(F.count(F.lit(1)).alias("seen"))
-    rare = (seen.withColumn("rank", F.percent_rank().over(Window.partitionBy("item").orderBy("seen")))
-            .where("rank <= 0.5").groupBy("item").agg(F.collect_set("seed").alias("rare")))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for r, (item, start, passage) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("item", "start", "passage")))):
-                target, text = shared.value.items[item], np.array(passage, np.int64).view(np.uint64)
-                best, end = align(target, text)
-                if best >= least * _MATCH * len(target):
-                    _, back = align(target[::-1], text[:end][::-1])
-                    out.append((r, item, best / (_MATCH * len(target)), start + end - back, start + end))
+                for r, i, a, b in _passages(index, *words.shingles(hashes, SEED_WORDS), words):
+                    target, passage = index.items[i], hashes[a:b]
+                    # No alignment matches more words of the item than stand in the passage.
+                    if np.isin(target, passage).sum() < least * len(target):
+                        continue
+                    best, end = align(target, passage)
+                    if best >= least * _MATCH * len(target):
+                        _, back = align(target[::-1], passage[:end][::-1])
+                        start = a - int(words.first[r])
+                        out.append((first_row + r, ids[i], best / (_MATCH * len(target)), start + end - back, start + end))
             if out:
                 row, item, value, first, last = zip(*out)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(row)), pa.array([ids[i] for i in item], table["item_id"].type),
+                    [batch.column("doc_id").take(pa.array(row)), pa.array(item, table["item_id"].type),
                      pa.array(value), pa.array(first, pa.int64()), pa.array(last, pa.int64())],
                     ["doc_id", "item_id", "score", "start", "end"])
 
+    key = docs.schema["doc_id"].dataType.simpleString()
     kind = benchmark.schema["item_id"].dataType.simpleString()
-    seeded = passages.join(F.broadcast(rare), "item").where(F.arrays_overlap("seeds", "rare"))
-    return seeded.select("doc_id", "item", "start", "passage").mapInArrow(
-        score, f"doc_id {key}, item_id {kind}, score double, start long, end long").groupBy("doc_id", "item_id").agg(
+    return docs.select("doc_id", "text").mapInArrow(
+        search, f"doc_id {key}, item_id {kind}, score double, start long, end long").groupBy("doc_id", "item_id").agg(
         F.max(F.struct("score", "start", "end")).alias("best")).select("doc_id", "item_id", "best.*")

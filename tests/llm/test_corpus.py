@@ -76,6 +76,14 @@ def test_contamination_finds_copies_and_edits_only(spark):
     assert (got[1].start, got[1].end, got[1].score) == (30, 70, 1.0) and got[2].score < 1
 
 
+def test_contamination_finds_heavy_edits_beside_exact_copies(spark):
+    item = prose(5, 40)
+    edited = " ".join(f"new{i}" if i % 4 == 3 else word for i, word in enumerate(item.split()))
+    docs = frame(spark, [item, f"{prose(8, 30, 'x')} {edited}", " ".join(item.split()[:12])])
+    got = collect(decontaminate.find_contamination(docs, spark.createDataFrame([(3, item)], "item_id int, text string")))
+    assert set(got) == {0, 1} and 0.6 < got[1].score < 0.7
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses and numbers; the card number and the IBAN are the usual published test values.
     text = "😀 mail a.b@ex.example.com_x@y.org or 1.2.3.4.5 300.1.1.1, card 4111 1111 1111 1111, 4111111111111112, +1 (555) 010-9999 IBAN GB82 WEST 1234 5698 7654 32"
