@@ -16,11 +16,6 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# One of these occurs in every text that any rule can match.
-ANCHORS = ("licen", "copyright", "(c)", "©", "spdx", "public domain", "cc0", "cc by", "cc-by", "creative commons",
-           "rights reserved", "redistribut", "permission", "warrant", "copyleft", "unlicense", "wtfpl", "gpl",
-           "free software", "proprietary", "confidential", "patent", "terms of use", "all rights")
-
 # Priorities: 9 identifier tags, 8 full grants with a version, 7 named licenses, 5 text of a license,
 # 3 general notices.  Words may be parted by white space of any kind, so texts broken into lines match.
 RULES = r"""
@@ -62,7 +57,7 @@ apache-2.0 7 apache apache\.org/licenses/license-2\.0
 apache-1.1 8 apache apache\s+(software\s+)?licen[sc]e,?\s+(version\s+|v\.?\s*)1\.1
 apache-1.0 8 apache apache\s+(software\s+)?licen[sc]e,?\s+(version\s+|v\.?\s*)1\.0
 apache 5 apache apache\s+(software\s+)?licen[sc]e
-apache-2.0 5 apache unless\s+required\s+by\s+applicable\s+law\s+or\s+agreed\s+to\s+in\s+writing
+apache-2.0 5 applicable unless\s+required\s+by\s+applicable\s+law\s+or\s+agreed\s+to\s+in\s+writing
 mit 8 mit (licensed|released|distributed|available)\s+under\s+(the\s+)?(terms\s+of\s+(the\s+)?)?mit\s+licen[sc]e
 mit 7 mit \bmit\s+licen[sc]ed?\b
 mit 7 mit licen[sc]e:?\s+mit\b
@@ -206,8 +201,8 @@ cc-by-nc 7 cc \bcc[\s-]by-nc\b
 cc-by-nd 7 cc \bcc[\s-]by-nd\b
 cc-by-sa 7 cc \bcc[\s-]by-sa\b
 cc-by 6 cc \bcc[\s-]by\b
-cc-by-nc-nd 8 commons attribution[\s-]+non-?commercial[\s-]+no\s?deriv(ative)?s
-cc-by-nc-sa 8 commons attribution[\s-]+non-?commercial[\s-]+share\s?alike
+cc-by-nc-nd 8 attribution attribution[\s-]+non-?commercial[\s-]+no\s?deriv(ative)?s
+cc-by-nc-sa 8 attribution attribution[\s-]+non-?commercial[\s-]+share\s?alike
 cc-by-nc 7 commons creative\s+commons\s+attribution[\s-]+non-?commercial
 cc-by-nd 7 commons creative\s+commons\s+attribution[\s-]+no\s?deriv(ative)?s
 cc-by-sa 7 commons creative\s+commons\s+attribution[\s-]+share\s?alike
@@ -280,8 +275,6 @@ def rules() -> tuple[Rule, ...]:
 
 def detect(text: str) -> list[Detection]:
     """Resolved detections in a lower-cased text, by position."""
-    if not any(anchor in text for anchor in ANCHORS):
-        return []
     found = [Detection(m.start(), m.end(), rule.label, rule.priority)
              for rule in rules() if rule.keyword in text for m in rule.pattern.finditer(text)]
     found.sort(key=lambda d: (-d.priority, d.start - d.end, d.start))  # stable: ties keep the rules' order

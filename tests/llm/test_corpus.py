@@ -142,6 +142,32 @@ def test_licenses_resolve_overlaps(spark):
     assert len(licenses.rules()) > 200
 
 
+def sample(pattern):
+    """A text that a rule's expression matches: first choices, with every optional part."""
+    marks = {r"\(": "\1", r"\)": "\2", r"\.": "\3", r"\+": "\4"}
+    for escaped, mark in marks.items():
+        pattern = pattern.replace(escaped, mark)
+    text = re.sub(r"\\b|\(\?!.*?\)", "", pattern)
+    text = re.sub(r"\[(\\?.)[^]]*\]", r"\1", text)
+    text = re.sub(r"\.\{\d+,\d+\}", " ", text).replace(r"\d{4}", "2020")
+    text = text.replace(r"\d", "3").replace(r"\S", "u").replace(r"\w", "book").replace(r"\s", " ")
+    while "(" in text:
+        text = re.sub(r"\(([^()|]*)[^()]*\)", r"\1", text)
+    text = re.sub("[?*+]", "", text)
+    for escaped, mark in marks.items():
+        text = text.replace(mark, escaped[1])
+    return text
+
+
+def test_every_license_rule_is_reached():
+    for rule in licenses.rules():
+        text = sample(rule.pattern.pattern)
+        for words in (text, text.replace(" ", "\n")):
+            assert rule.pattern.search(words) and rule.keyword in words, (rule, words)
+            assert licenses.detect(words), (rule, words)
+    assert [d.label for d in licenses.detect("tous droits réservés")] == ["reserved"]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = prose(4, 80).split()
     texts = [" ".join(base[:k] + [f"new{k}"] + base[k + 1 :]) for k in range(0, 80, 4)] + [" ".join(base), " ".join(base).upper(), None, "a b", "a b"]
