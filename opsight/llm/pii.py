@@ -20,6 +20,17 @@ _MOD_97 = """aggregate(
     (sum, c) -> CASE WHEN c = '' THEN sum WHEN c >= 'A' THEN (sum * 100 + ascii(c) - 55) % 97
                      ELSE (sum * 10 + ascii(c) - 48) % 97 END)"""
 
+# Countries by the length of their IBANs, so that a match ends where the IBAN does and not in the words after it.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                 for length, codes in _IBAN_COUNTRIES.items())
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -49,7 +60,7 @@ KINDS = (
          f"length({_DIGITS}) BETWEEN 16 AND 19 AND luhn_check({_DIGITS})", "card|visa|credit|payment|karte|carte|tarjeta", 0.8),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]",
          f"length({_DIGITS}) BETWEEN 8 AND 15", "phone|call|tel|mobile|fax", 0.7),
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    Kind("iban", "[A-Z]{2}[0-9]{2}", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])",
          f"{_MOD_97} = 1", "iban|account|bank|konto|compte|cuenta", 0.8, 0.5),
     Kind("ssn", "[0-9]-[0-9]{2}-[0-9]", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          "true", "ssn|social|security", 0.4, 0.5),

@@ -92,6 +92,14 @@ def test_personal_data_spans(spark):
                      ("phone", "+1 (555) 010-9999"), ("iban", "GB82 WEST 1234 5698 7654 32")]
 
 
+def test_ibans_end_before_the_next_word(spark):
+    # The usual published test values, in made-up sentences.
+    ibans = ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "FR1420041010050500013M02606"]
+    text = f"{ibans[0]} BIC COBADEFFXXX, {ibans[1]} 12 May; {ibans[2]} {ibans[3]} IBAN DE88 3704 0044 0532 0130 00"
+    spans = pii.find_personal_data(frame(spark, [text])).first().spans
+    assert [text[s.start : s.end] for s in spans if s.kind == "iban"] == ibans
+
+
 def test_mixture_reaches_targets(spark):
     docs = frame(spark, [prose(i, 5 + i * 37 % 90) for i in range(300)], sources=["a", "b", "c", None])
     got = mixing.mix_sources(docs).collect()
