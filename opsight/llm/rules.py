@@ -65,12 +65,14 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarray
 
 
 def apply_rules(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeated: float = 0.5,
-                max_share: float = 0.05, min_documents: int = 10, max_removed: float = 0.5) -> DataFrame:
+                max_share: float = 0.05, min_documents: int = 10, max_removed: float = 0.5,
+                many_documents: int = 100) -> DataFrame:
     """Measures and verdict of every row.
 
     A line is boilerplate when more than ``max_share`` of its host's distinct
     documents, and at least ``min_documents`` of them, hold it after lower-casing
-    and with any white space between its words.  Exact copies count as one
+    and with any white space between its words.  On a host of any size,
+    ``many_documents`` of them are enough.  Exact copies count as one
     document.  ``n_removed`` are the words in such lines; a document is kept when
     it passes the base rules (``base_failed`` is false) and at most
     ``max_removed`` of its words are removed.  Null texts have no words and fail;
@@ -99,7 +101,8 @@ def apply_rules(docs: DataFrame, host: str = "source", min_words: int = 50, max_
         "host", "text_key", F.col("line.lines").alias("line"), F.col("line.n").alias("n"))
     hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
     common = (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("seen")).where(F.col("seen") >= min_documents)
-              .join(hosts, "host").where(F.col("seen") > max_share * F.col("texts")).select("host", "line"))
+              .join(hosts, "host")
+              .where((F.col("seen") > max_share * F.col("texts")) | (F.col("seen") >= many_documents)).select("host", "line"))
     removed = lines.join(common, ["host", "line"]).groupBy("host", "text_key").agg(F.sum("n").alias("n_removed"))
 
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))

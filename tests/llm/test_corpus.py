@@ -143,6 +143,13 @@ def test_shared_lines_deplete_documents(spark):
     assert (line.n_words, line.word_chars, line.n_symbols, line.n_dup_lines, line.n_repeat_words) == (11, 11, 1, 1, 11 - 2)
 
 
+def test_lines_of_many_documents_count_on_large_hosts(spark):
+    notice = "Accept all cookies to read on " + prose(3, 60)
+    texts = [f"{notice}\n{prose(i, 10, 'u')} {i}" for i in range(100)] + [f"{prose(i, 60, 'k')} {i}" for i in range(2000)]
+    got = collect(rules.apply_rules(frame(spark, texts, sources=["host"])))
+    assert [got[i].kept for i in range(2100)] == [False] * 100 + [True] * 2000
+
+
 def test_licenses_resolve_overlaps(spark):
     got = licenses.scan_licenses(frame(spark, ["Under the GNU General Public License, version 3. CC-BY; all rights, reserved"])).first()
     assert [(p.word, p.label) for p in got.places] == [(3, "gpl"), (8, "cc-by"), (10, "reserved")]
