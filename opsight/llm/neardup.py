@@ -3,8 +3,8 @@
 Equal shingle sets are joined first and stand for one text from then on.  In
 every band bucket the members are compared with the member that shares most
 buckets, usually the original of its copies.  Members that still belong to
-different groups afterwards are compared with each other by signature, and
-every likely pair is checked too, so no link depends on the choice of a pivot.
+different groups afterwards are compared with each other by their whole shingle
+sets, so no link depends on the choice of a pivot.
 """
 
 from __future__ import annotations
@@ -17,41 +17,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.llm.minhash import REGISTERS, band_keys, shingle_sets, signatures
+from opsight.llm.minhash import band_keys, shingle_sets, signatures
 from opsight.llm.tables import written
 from opsight.llm.words import mix, text_slices
 
 THRESHOLD = 0.75
-# Signature agreement under which a pair's similarity is taken to be below the threshold: over three standard
-# deviations (0.03 with 128 registers) under it.
-_LIKELY = THRESHOLD - 0.1
 _BLOCK = 2_000
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """Shingle count, identity of the shingle set, band keys and signature (one byte a register) of every row."""
+    """Shingle count, identity of the shingle set and band keys of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, data, offsets in text_slices(batch.column("text")):
                 values, bounds = shingle_sets(data, offsets)
-                signature = signatures(values, bounds)
                 sums = np.zeros((2, len(values) + 1), np.uint64)
                 np.cumsum(mix(values), out=sums[0, 1:])
                 np.cumsum(mix(values ^ np.uint64(0x5DEECE66D)), out=sums[1, 1:])
                 same = np.diff(sums[:, bounds], axis=1).view(np.int64)
-                keys = band_keys(signature)
-                low = (signature & 255).astype(np.uint8)
+                keys = band_keys(signatures(values, bounds))
                 cuts = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(keys)), pa.array(np.diff(bounds), pa.int64()),
                      pa.array(same[0]), pa.array(same[1]),
-                     pa.ListArray.from_arrays(cuts, pa.array(keys.reshape(-1).view(np.int64))),
-                     pa.array([row.tobytes() for row in low], pa.binary())],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"])
+                     pa.ListArray.from_arrays(cuts, pa.array(keys.reshape(-1).view(np.int64)))],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {key}, n_shingles long, set_a long, set_b long, bands array<long>, signature binary")
+        run, f"doc_id {key}, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
 def verify(pairs: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -109,11 +103,11 @@ def components(edges: DataFrame) -> DataFrame:
     return found.join(least, "to").select("id", "component")
 
 
-def _likely_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs of bucket members of different groups whose signatures agree like those of near duplicates.
+def _links_between_groups(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join all near duplicates of different groups that share a bucket.
 
     Large buckets are compared in blocks, so a task never holds more than two
-    blocks of members.  A pair that shares several buckets counts in the first.
+    blocks of members.  Groups that a block has linked count as one from then on.
     """
     placed = members.where("size > 2").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = (placed.groupBy("bucket", "size").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -122,23 +116,31 @@ def _likely_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame) ->
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("bucket", "id", "component", "own", F.least("own", "other").alias("i"),
                      F.greatest("own", "other").alias("j"))
-             .join(sketches.select(F.col("doc_id").alias("id"), "n_shingles", "signature", "bands"), "id"))
+             .join(texts.select(F.col("doc_id").alias("id"), "text"), "id"))
 
     def compare(block: pa.Table) -> pa.Table:
-        ids, component, own, size = (block[c].to_numpy() for c in ("id", "component", "own", "n_shingles"))
-        registers = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-        bands = np.stack(block["bands"].to_numpy())
-        i, j, bucket = (block[c][0].as_py() for c in ("i", "j", "bucket"))
-        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        ids, own = block["id"].to_numpy(), block["own"].to_numpy()
+        _, group = np.unique(block["component"].to_numpy(), return_inverse=True)
+        _, data, offsets = next(text_slices(block["text"].combine_chunks(), max_bytes=1 << 40))
+        values, bounds = shingle_sets(data, offsets)
+        _, values = np.unique(values, return_inverse=True)
+        size, held = np.diff(bounds), np.zeros(len(values), bool)
+        left, right = (np.flatnonzero(own == block[c][0].as_py()) for c in ("i", "j"))
         found = [(left[:0], left[:0])]
-        for k, x in enumerate(left):
-            y = right[k + 1 :] if i == j else right
-            y = y[(component[y] != component[x])
-                  & (np.minimum(size[y], size[x]) >= THRESHOLD * np.maximum(size[y], size[x]))]
-            y = y[(registers[y] == registers[x]).mean(axis=1) >= _LIKELY]
-            common = np.where(bands[y] == bands[x], bands[y], np.iinfo(np.int64).max).min(axis=1)
-            y = y[common == bucket]
-            found.append((np.full(len(y), x), y))
+        for x in left[size[left] > 0]:
+            y = right[group[right] != group[x]]
+            y = y[np.minimum(size[y], size[x]) >= THRESHOLD * np.maximum(size[y], size[x])]
+            if not len(y):
+                continue
+            start = np.cumsum(size[y]) - size[y]
+            held[values[bounds[x] : bounds[x + 1]]] = True
+            at = np.arange(size[y].sum()) + np.repeat(bounds[y] - start, size[y])
+            common = np.add.reduceat(held[values[at]], start, dtype=np.int64)
+            held[values[bounds[x] : bounds[x + 1]]] = False
+            y = y[common >= THRESHOLD * (size[x] + size[y] - common)]
+            joined, first = np.unique(group[y], return_index=True)
+            group[np.isin(group, joined)] = group[x]
+            found.append((np.full(len(first), x), y[first]))
         x, y = (ids[np.concatenate(side)] for side in zip(*found))
         return pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y)})
 
@@ -157,7 +159,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     sketches = written(sketch(docs), "sketches")
     texts = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
-        F.min(F.struct("doc_id", "n_shingles", "bands", "signature")).alias("first"))
+        F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
     texts = written(texts.select("set_a", "set_b", "first.*"), "texts")
 
     members = texts.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
@@ -177,8 +179,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     needed = docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")
     needed = written(needed.dropDuplicates(["doc_id"]), "needed")
     links = written(verify(pairs, needed), "links")
-    more = _likely_pairs(members, components(links), texts)
-    links = links.unionByName(written(verify(more, needed), "links"))
+    links = links.unionByName(written(_links_between_groups(members, components(links), needed), "links"))
     groups = components(links)
 
     named = texts.select("set_a", "set_b", F.col("doc_id").alias("id")).join(groups, "id", "left").select(

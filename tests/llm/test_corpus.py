@@ -200,6 +200,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_groups_of_a_bucket_are_linked_by_whole_sets(spark):
+    # Pairs of 700 shingles with 600 in common (75%), each in one bucket with an unrelated text.
+    texts, members = [], []
+    for k in range(300):
+        words = [f"{k}x{i}" for i in range(804)]
+        texts += [(3 * k, " ".join(words[:704])), (3 * k + 1, " ".join(words[100:])), (3 * k + 2, f"other {k} " * 300)]
+        members += [(3 * k + i, k, 3) for i in range(3)]
+    groups = spark.createDataFrame([], "id long, component long")
+    links = neardup._links_between_groups(spark.createDataFrame(members, "id long, bucket long, size long"), groups, frame(spark, texts))
+    assert sorted((r.a, r.b) for r in links.collect()) == [(3 * k, 3 * k + 1) for k in range(300)]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     shared = prose(6, 45)
     texts = [f"{prose(1, 9, 'p')} {shared}", f"{shared} {prose(2, 30, 'q')}", "z " * 50, f"{shared[:140]} {prose(3, 25, 'r')} {shared[90:]}"]
