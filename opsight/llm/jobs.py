@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.llm import (decontaminate, language, licenses, mixing, neardup, pii, quality, rules, sharding,
-                         substrings)
+                         substrings, vector_search)
 from opsight.llm.tables import fold
 from opsight.sources.tables import table_path
 
@@ -90,3 +90,10 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return substrings.remove_repeated_passages(_documents(spark, base_dir)).select(
         "doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def search_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best matches by inner product of every fiftieth vector, among all other vectors."""
+    vectors = spark.read.parquet(table_path(base_dir, "embeddings")).select(
+        "vec_id", vector_search.quantised(F.col("embedding")).alias("vector"))
+    return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))
