@@ -1,19 +1,21 @@
 """Drift on past failure scores: correctness signal, client buffers, ADWIN, retrain.
 
-ADWIN (Bifet and Gavalda, 2007) is sequential within a key, so it runs as a
-grouped pandas function per key; keys run in parallel.  The same detector
-state can be carried across micro-batches by the streaming variant.
+ADWIN (Bifet and Gavalda, 2007) is sequential within a key: a client's rows pass
+through its detector in arrival order, and clients run in parallel.  The detector's
+small state carries over from one batch of feedback to the next.
 """
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsight.functions.times import local_micros, local_time
 from opsight.operators.ordering import top_k_per_group
 
 DRIFT_CUT = 0.5
@@ -133,33 +135,103 @@ class Adwin:
         return changed
 
 
-def _detect(pdf: pd.DataFrame, delta: float) -> pd.DataFrame:
-    pdf = pdf.sort_values(["received_at", "feedback_id"], kind="mergesort")
-    det = Adwin(delta=delta)
-    out = []
-    vals = pdf["correct"].to_numpy(dtype=float)
-    ids = pdf["feedback_id"].to_numpy()
-    times = pdf["received_at"].to_numpy()
-    for pos, (x, fid, ts) in enumerate(zip(vals, ids, times)):
-        if det.update(float(x)):
-            out.append((pdf["client_id"].iloc[0], pos + 1, int(fid), ts, det.width,
-                        det.total / det.width if det.width else np.nan))
-    return pd.DataFrame(out, columns=["client_id", "position", "feedback_id", "received_at", "window_width",
-                                      "window_mean"])
+WATCH_SCHEMA = ("kind string, client_id string, feedback_rows long, correct_rows long, drift_signals long, "
+                "first_drift_us long, last_drift_us long, feedback_id long, window_width long, window_mean double, "
+                "state string")
 
 
-DRIFT_EVENTS_SCHEMA = ("client_id string, position long, feedback_id long, received_at timestamp_ntz, "
-                       "window_width long, window_mean double")
+class _Watch:
+    """One client's detector with its totals; ``snapshot`` is a row of ``WATCH_SCHEMA``."""
 
+    def __init__(self, client: str | None, delta: float, state: str | None = None):
+        self.client, self.last = client, None
+        self.rows = self.correct = self.signals = 0
+        self.first_drift = self.last_drift = None
+        self.detector = Adwin(delta=delta)
+        if state is not None:
+            kept = json.loads(state)
+            self.detector = Adwin.from_state(kept["detector"], delta=delta)
+            self.last = tuple(kept["last"]) if kept["last"] else None
+            self.rows, self.correct, self.signals, self.first_drift, self.last_drift = kept["totals"]
 
-def drift_events(signal: DataFrame, delta: float = ADWIN_DELTA, key: str = "client_id") -> DataFrame:
-    """Change points per key in arrival order: one row per ADWIN detection.
-
-    Only (key, received_at, feedback_id, correct) travel to the Python
-    workers, one key per group call.
+    def add(self, received: int, feedback_id: int, correct: int) -> bool:
+        """Take one row in arrival order; True when it signals a change.  Rows not after the last one are repeats."""
+        if self.last is not None and (received, feedback_id) <= self.last:
+            return False
+        self.last = received, feedback_id
+        self.rows += 1
+        self.correct += correct
+        if not self.detector.update(float(correct)):
+            return False
+        self.signals += 1
+        self.first_drift = received if self.first_drift is None else self.first_drift
+        self.last_drift = received
+        return True
+
+    def snapshot(self, kind: str) -> tuple:
+        totals = self.rows, self.correct, self.signals, self.first_drift, self.last_drift
+        state = None
+        if kind == "state":
+            state = json.dumps({"detector": self.detector.state(), "last": self.last, "totals": totals})
+        width = self.detector.width
+        return (kind, self.client, *totals, self.last[1] if self.last else None, width,
+                self.detector.total / width if width else None, state)
+
+
+def watch(signal: DataFrame, before: DataFrame | None = None, delta: float = ADWIN_DELTA) -> DataFrame:
+    """Run every client's detector over its rows in arrival order; rows of ``WATCH_SCHEMA``.
+
+    ``signal`` has ``client_id``, ``received_at``, ``feedback_id`` and
+    ``correct``.  The result holds one row of kind ``event`` per detected change
+    and one of kind ``state`` per client.  States given as ``before`` are taken
+    up again, so feedback can be followed batch by batch.  A client's rows pass
+    through one task in sorted order, a batch of them at a time; only the
+    detector stays in memory.
     """
-    slim = signal.select(F.col(key).alias("client_id"), "received_at", "feedback_id", "correct")
-    return slim.groupBy("client_id").applyInPandas(lambda pdf: _detect(pdf, delta), DRIFT_EVENTS_SCHEMA)
+    rows = signal.select("client_id", local_micros(F.col("received_at")).alias("received"), "feedback_id", "correct",
+                         F.lit(None).cast("string").alias("state"))
+    if before is not None:
+        empty = [F.lit(None).cast(kind).alias(name) for name, kind in rows.dtypes[1:4]]
+        rows = rows.unionByName(before.where("kind = 'state'").select("client_id", *empty, "state"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = pa.schema([(n, {"string": pa.string(), "double": pa.float64()}.get(t, pa.int64()))
+                           for n, t in (c.split(" ") for c in WATCH_SCHEMA.split(", "))])
+        now = None
+        for batch in batches:
+            out = []
+            for client, received, feedback_id, correct, state in zip(*(c.to_pylist() for c in batch.columns)):
+                if now is None or now.client != client:
+                    out += [now.snapshot("state")] if now else []
+                    now = _Watch(client, delta, state)
+                if state is None and now.add(received, feedback_id, correct):
+                    out.append(now.snapshot("event"))
+            yield pa.RecordBatch.from_pylist([dict(zip(kinds.names, r)) for r in out], schema=kinds)
+        if now:
+            yield pa.RecordBatch.from_pylist([dict(zip(kinds.names, now.snapshot("state")))], schema=kinds)
+
+    # The state row of a client has no time and so comes first.
+    return (rows.repartition("client_id").sortWithinPartitions("client_id", F.col("received").asc_nulls_first(), "feedback_id")
+            .mapInArrow(run, WATCH_SCHEMA))
+
+
+def drift_events(signal: DataFrame, delta: float = ADWIN_DELTA) -> DataFrame:
+    """Change points per client in arrival order: one row per detection."""
+    return events(watch(signal, delta=delta))
+
+
+def events(watched: DataFrame) -> DataFrame:
+    """The detected changes among the rows of :func:`watch`."""
+    return watched.where("kind = 'event'").select(
+        "client_id", F.col("feedback_rows").alias("position"), "feedback_id",
+        local_time(F.col("last_drift_us")).alias("received_at"), "window_width", "window_mean")
+
+
+def drift_totals(watched: DataFrame) -> DataFrame:
+    """Rows, correct rows and signals per client, with the times of the first and last signal."""
+    return watched.where("kind = 'state'").select(
+        "client_id", "feedback_rows", "correct_rows", "drift_signals",
+        local_time(F.col("first_drift_us")).alias("first_drift_at"), local_time(F.col("last_drift_us")).alias("last_drift_at"))
 
 
 def retrain_decision(feedback: DataFrame, events: DataFrame, min_rows: int = RETRAIN_MIN_ROWS,

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsight.functions.times import local_micros
 from opsight.operators import sequence as seq
 from opsight.sources.tables import GAUGES
 
@@ -76,10 +77,7 @@ def parse_maintenance_date(c: Column) -> Column:
 
 
 def days_since(ts: Column, when_col: Column) -> Column:
-    # An interval between local times: casting them to instants would shift those in a clock change.
-    day, hour, minute, second = (F.extract(F.lit(part), ts - when_col) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
-    micros = ((day.cast("bigint") * 24 + hour) * 60 + minute) * 60_000_000 + second * 1_000_000
-    return micros.cast("double") / F.lit(86_400_000_000.0)
+    return local_micros(ts, when_col).cast("double") / F.lit(86_400_000_000.0)
 
 
 def days_since_maintenance(ts: Column, maintenance_text: Column) -> Column:

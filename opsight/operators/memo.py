@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsight.functions.times import local_micros
 from opsight.operators.ordering import global_row_number
 
 MEMO_CAPACITY = 50_000
@@ -46,7 +47,7 @@ def retain(old_memo: DataFrame, new_entries: DataFrame, capacity: int = MEMO_CAP
     """
     fresh = new_entries.join(old_memo.select("content_key"), "content_key", "left_anti")
     allm = old_memo.select("content_key", "inserted_at").unionByName(fresh.select("content_key", "inserted_at"))
-    ranked = global_row_number(allm.withColumn("_t", F.unix_micros(F.col("inserted_at").cast("timestamp"))),
+    ranked = global_row_number(allm.withColumn("_t", local_micros(F.col("inserted_at"))),
                                "_t", ascending=False, tiebreak=["content_key"], out="_r")
     return ranked.where(F.col("_r") <= capacity).select("content_key", "inserted_at")
 

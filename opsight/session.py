@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -112,18 +113,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
-def latest_complete(spark: SparkSession, parent: str, marker: str = "meta") -> str | None:
-    """The newest sub-folder of ``parent`` that holds ``marker`` (folders are named by run id)."""
+def complete_folders(spark: SparkSession, parent: str, marker: str = "meta", before: str | None = None) -> Iterator[str]:
+    """Sub-folders of ``parent`` that hold a complete ``marker``, newest first (they are named by run id).
+
+    With ``before``, only folders whose names sort below it count.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(parent)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return None
-    names = sorted((st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()), reverse=True)
-    for name in names:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{parent.rstrip('/')}/{name}/{marker}/_SUCCESS")):
-            return f"{parent.rstrip('/')}/{name}"
-    return None
+        return
+    for name in sorted((st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()), reverse=True):
+        found = f"{parent.rstrip('/')}/{name}"
+        if (before is None or name < before) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{found}/{marker}/_SUCCESS")):
+            yield found
+
+
+def latest_complete(spark: SparkSession, parent: str, marker: str = "meta", before: str | None = None) -> str | None:
+    """The newest of :func:`complete_folders`, or None."""
+    return next(complete_folders(spark, parent, marker, before), None)
 
 
 def latest_attempts(df, batch_col: str = "batch_id", attempt_col: str = "attempt"):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from opsight.functions.rounding import round_half_up
+from opsight.functions.times import local_micros, local_time
 from opsight.operators.risk import STAND_IN_ROWS, alert, risk_tier
 from opsight.session import latest_attempts, run_id
 from opsight.sources.tables import TELEMETRY_SCHEMA
@@ -64,14 +65,10 @@ def _update(key, batches, state):
 
 def prepared_stream(stream: DataFrame) -> DataFrame:
     """NaN -> null, stamped timestamps and microsecond keys."""
-    s = stream.select(
+    return stream.select(
         "reading_id", "server_id",
-        F.coalesce(F.col("timestamp"), F.col("received_at")).alias("ts"),
-        F.col("received_at").cast("timestamp").alias("received_ts"),
-        F.when(F.isnan("cpu_usage_pct"), None).otherwise(F.col("cpu_usage_pct")).alias("cpu_usage_pct"))
-    return s.select("reading_id", "server_id", "cpu_usage_pct",
-                    F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
-                    F.unix_micros("received_ts").alias("received_us"))
+        F.when(F.isnan("cpu_usage_pct"), None).otherwise(F.col("cpu_usage_pct")).alias("cpu_usage_pct"),
+        local_micros(F.coalesce("timestamp", "received_at")).alias("ts_us"), local_micros(F.col("received_at")).alias("received_us"))
 
 
 def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -104,7 +101,7 @@ def final_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     raw = F.when(F.col("r.cpu_n") > 0, F.col("r.cpu_sum") / F.col("r.cpu_n") / 100.0)
     return latest.where(F.col("r.last_ts").isNotNull()).select(
         "server_id",
-        F.timestamp_micros(F.col("r.last_ts")).cast("timestamp_ntz").alias("last_timestamp"),
+        local_time(F.col("r.last_ts")).alias("last_timestamp"),
         round_half_up(raw, 4).alias("score"), risk_tier(raw).alias("risk_tier"),
         F.when(raw.isNotNull(), alert(raw)).alias("alert"),
         F.col("r.late").cast("long").alias("late_readings"))

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsight.functions.times import local_micros
 from opsight.operators.memo import MEMO_CAPACITY
 from opsight.operators.ordering import global_row_number
 from opsight.plans import tickets as tp
@@ -50,8 +51,7 @@ def resolve_batch(batch: DataFrame, model: tp.TicketModel, memo: DataFrame | Non
     rejected = prepared.where(~F.col("accepted")).select("request_seq", "ticket_id", "submitted_at",
                                                          "rejected_reason")
     acc = prepared.where(F.col("accepted"))
-    keyed = acc.select("request_seq", "content_key", F.unix_micros(F.col("submitted_at").cast("timestamp"))
-                       .alias("submitted_us"))
+    keyed = acc.select("request_seq", "content_key", local_micros(F.col("submitted_at")).alias("submitted_us"))
     if memo is not None:
         keyed = keyed.join(memo.select("content_key", F.col("created_us").alias("memo_us")), "content_key", "left")
     else:
@@ -92,7 +92,7 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
         attempt = run_id()
         res.write.parquet(f"{out_dir}/resolutions/batch_id={batch_id}/attempt={attempt}")
         rejected.write.parquet(f"{out_dir}/quarantine/batch_id={batch_id}/attempt={attempt}")
-        now = batch.agg(F.max(F.unix_micros(F.col("submitted_at").cast("timestamp")))).first()[0]
+        now = batch.agg(F.max(local_micros(F.col("submitted_at")))).first()[0]
         if now is not None:
             next_memo(memo, entries, int(now)).write.parquet(
                 f"{out_dir}/memo/batch_id={batch_id}/attempt={attempt}")

@@ -25,6 +25,20 @@ def test_adwin_detects_step_and_not_constant(spark):
     assert 600 < first < 800
 
 
+def test_detectors_go_on_across_batches(spark):
+    rng = np.random.default_rng(3)
+    signal = _signal(spark, (rng.random(900) < np.repeat([0.9, 0.3, 0.8], 300)).astype(int))
+    whole = drift.watch(signal)
+    first = drift.watch(signal.where("feedback_id < 431"))
+    # The rows around the cut arrive once more with the second batch.
+    second = drift.watch(signal.where("feedback_id >= 430"), first)
+    assert drift.drift_totals(second).collect() == drift.drift_totals(whole).collect()
+    assert drift.events(first).collect() + drift.events(second).collect() == drift.events(whole).collect()
+    assert drift.drift_totals(whole).first()["drift_signals"] >= 2
+    # A client without new rows keeps its state.
+    assert drift.drift_totals(drift.watch(signal.limit(0), whole)).collect() == drift.drift_totals(whole).collect()
+
+
 def test_adwin_state_round_trip():
     a = drift.Adwin()
     for x in [1, 0, 1, 1] * 50:
