@@ -41,13 +41,13 @@ def failure_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     model, scored = fp.fit(clean, load_failures(spark, base_dir), train_filter=~fp.held_out(F.col("server_id")),
                            with_sequence=False)
     test = scored.where(fp.held_out(F.col("server_id")))
-    return models.predict_probability(model.gbt, test, fp.MODEL_FEATURES).select("reading_id", "prob")
+    return model.tabular(test).select("reading_id", "prob")
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = load_clean(spark, base_dir)
     model, _ = fp.fit(clean, load_failures(spark, base_dir), with_sequence=False)
-    imp = model.importances(spark)
+    imp = model.importances()
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return imp.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -69,7 +69,7 @@ def failure_model_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = load_clean(spark, base_dir)
     model, _ = fp.fit(clean, load_failures(spark, base_dir))
     model.save(spark, fp.new_model_path(spark, base_dir))
-    return model.importances(spark)
+    return model.importances()
 
 
 def _model(spark: SparkSession, base_dir: str) -> fp.FailureModel:
@@ -104,6 +104,12 @@ def failure_predict_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def failure_backtest(spark: SparkSession, base_dir: str, cut: dt.datetime = dt.datetime(2024, 3, 11)) -> DataFrame:
+    """Failures per risk tier since ``cut``, by a model fitted on what was known before."""
+    clean, failures = load_clean(spark, base_dir), load_failures(spark, base_dir)
+    return fp.backtest(clean, failures, cut, cleaning.failure_labels(clean, failures).select("reading_id", "label"))
+
+
 def maintenance_planning(spark: SparkSession, base_dir: str, as_of: dt.datetime = risk.DEFAULT_AS_OF,
                          out_dir: str | None = None) -> DataFrame:
     """Score, tier, schedule in slots of ten; write schedule, fleet summary and JSON export."""

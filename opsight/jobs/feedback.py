@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from opsight.functions.times import local_micros
 from opsight.operators import drift, evaluation
+from opsight.plans import refit
+from opsight.session import folder_key, run_id, work_dir
 from opsight.sources.tables import read_table
 
 
@@ -73,10 +76,20 @@ def drift_detect(spark: SparkSession, base_dir: str) -> DataFrame:
     return drift.drift_events(drift_signal(spark, base_dir))
 
 
+def _refit(feedback: DataFrame, base_dir: str) -> str:
+    spark = feedback.sparkSession
+    return refit.refit_drifted(feedback, f"{work_dir(spark)}/client_models/{folder_key(base_dir)}/{run_id()}")
+
+
 def drift_retrain(spark: SparkSession, base_dir: str) -> DataFrame:
-    fb = load_feedback(spark, base_dir)
-    events = drift.drift_events(drift.correctness(fb))
-    return drift.retrain_decision(fb, events)
+    """Per client, whether its model is due for a refit; the refitted models, their versions and events are written."""
+    return spark.read.parquet(f"{_refit(load_feedback(spark, base_dir), base_dir)}/decisions")
+
+
+def client_model_refit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clients' recent feedback, scored by the global model and by each drifted client's own new one."""
+    feedback = load_feedback(spark, base_dir)
+    return refit.score_buffers(feedback, _refit(feedback, base_dir))
 
 
 def outage_warnings(spark: SparkSession, base_dir: str, hours: int = 6, merge_minutes: int = 30,
@@ -87,8 +100,8 @@ def outage_warnings(spark: SparkSession, base_dir: str, hours: int = 6, merge_mi
     """
     reports = read_table(spark, base_dir, "failures").dropDuplicates(["failure_id"]).select("server_id", "failed_at")
     order = Window.partitionBy("server_id").orderBy("failed_at")
-    gap = F.timestamp_diff("SECOND", F.lag("failed_at").over(order), F.col("failed_at"))
-    runs = reports.withColumn("new", F.coalesce((gap > merge_minutes * 60).cast("int"), F.lit(0)))
+    gap = local_micros(F.col("failed_at"), F.lag("failed_at").over(order))
+    runs = reports.withColumn("new", F.coalesce((gap > merge_minutes * 60_000_000).cast("int"), F.lit(0)))
     outages = (runs.withColumn("run", F.sum("new").over(order)).groupBy("server_id", "run")
                .agg(F.min("failed_at").alias("outage_at"), F.count(F.lit(1)).alias("reports")).drop("run"))
     scores = load_feedback(spark, base_dir).select(F.col("server_id").alias("server"), "scored_at", "y_pred_prob")

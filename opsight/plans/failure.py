@@ -13,6 +13,7 @@ window features, and the latest one is scored.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import time
 from dataclasses import dataclass, field
@@ -20,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.operators import anomaly, cleaning, features, impute, models, risk
+from opsight.operators import anomaly, boosting, cleaning, features, impute, models, risk, trees
 from opsight.operators import sequence as seq
 from opsight.session import cut_lineage, folder_key, keep, latest_complete, run_id, work_dir
 from opsight.sources.tables import COUNTS, GAUGES, MEASURES
@@ -63,7 +64,7 @@ class FailureModel:
     donors: DataFrame
     dictionary: DataFrame
     forest: anomaly.IsolationForestModel
-    gbt: object
+    trees: DataFrame
     mlp: object | None = None
     info: dict = field(default_factory=dict)
 
@@ -71,7 +72,7 @@ class FailureModel:
         self.donors.write.parquet(f"{path}/donors")
         self.dictionary.write.parquet(f"{path}/dictionary")
         self.forest.save(spark, f"{path}/forest")
-        self.gbt.write().save(f"{path}/gbt")
+        self.trees.write.parquet(f"{path}/trees")
         if self.mlp is not None:
             self.mlp.write().save(f"{path}/mlp")
         meta = {"restart_cutoff": self.restart_cutoff, "scaler": self.scaler, "has_mlp": self.mlp is not None,
@@ -81,19 +82,21 @@ class FailureModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FailureModel":
-        from pyspark.ml.classification import GBTClassificationModel, MultilayerPerceptronClassificationModel
+        from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         mlp = MultilayerPerceptronClassificationModel.load(f"{path}/mlp") if meta["has_mlp"] else None
         return cls(meta["restart_cutoff"], {k: tuple(v) for k, v in meta["scaler"].items()},
                    spark.read.parquet(f"{path}/donors"), spark.read.parquet(f"{path}/dictionary"),
                    anomaly.IsolationForestModel.load(spark, f"{path}/forest"),
-                   GBTClassificationModel.load(f"{path}/gbt"), mlp, meta.get("info", {}))
+                   spark.read.parquet(f"{path}/trees"), mlp, meta.get("info", {}))
 
-    def importances(self, spark: SparkSession) -> DataFrame:
-        imp = self.gbt.featureImportances.toArray().tolist()
-        rows = [(n, float(v)) for n, v in zip(MODEL_FEATURES, imp)]
-        return spark.createDataFrame(rows, "feature string, importance double")
+    def importances(self) -> DataFrame:
+        return boosting.importances(self.trees, MODEL_FEATURES)
+
+    def tabular(self, rows: DataFrame, out: str = "prob") -> DataFrame:
+        """``rows`` of the feature table with the trees' failure probability."""
+        return rows.withColumn(out, trees.tree_probability(self.trees))
 
 
 def training_tables(clean: DataFrame, failures: DataFrame, enforce_gate: bool = True):
@@ -108,15 +111,25 @@ def training_tables(clean: DataFrame, failures: DataFrame, enforce_gate: bool =
     return meas, imputed, cutoff, fm, labels
 
 
+def fit_trees(scored: DataFrame, settings: boosting.Settings = boosting.Settings()) -> DataFrame:
+    """Boosted trees on a bounded sample of the labelled feature rows."""
+    rows = scored.select(F.lit("failure").alias("model"), "reading_id", "label",
+                         F.array(*[F.col(c).cast("double") for c in MODEL_FEATURES]).alias("features"))
+    return cut_lineage(boosting.fit_models(boosting.training_rows(rows, "reading_id"), MODEL_FEATURES, "reading_id", settings))
+
+
 def fit(clean: DataFrame, failures: DataFrame, train_filter=None, with_sequence: bool = True,
-        trees: int = models.GBT_TREES) -> tuple[FailureModel, DataFrame]:
-    """Fit all failure-model state; returns (model, labelled 132-feature table)."""
+        settings: boosting.Settings = boosting.Settings()) -> tuple[FailureModel, DataFrame]:
+    """Fit all failure-model state; returns (model, labelled 132-feature table).
+
+    The state depends on nothing but the given rows, so a model as of some time is
+    fitted by passing the readings and failures before it.
+    """
     t0 = time.time()
     meas, imputed, cutoff, fm, labels = training_tables(clean, failures)
     forest = anomaly.fit(fm, features.feature_names())
-    scored = keep(anomaly.score(fm, forest, features.feature_names()).join(labels, "reading_id"))
-    train = scored if train_filter is None else scored.where(train_filter)
-    gbt = models.fit_failure_classifier(train, MODEL_FEATURES, trees=trees)
+    scored = cut_lineage(anomaly.score(fm, forest, features.feature_names()).join(labels, "reading_id"))
+    boosted = fit_trees(scored if train_filter is None else scored.where(train_filter), settings)
     scaler = cleaning.global_scaler(meas.where(train_filter) if train_filter is not None else meas)
     mlp = None
     if with_sequence:
@@ -124,24 +137,19 @@ def fit(clean: DataFrame, failures: DataFrame, train_filter=None, with_sequence:
         win_train = win if train_filter is None else win.where(train_filter)
         mlp = models.fit_sequence_classifier(win_train)
     donors = meas.select("reading_id", "client_id", *MEASURES)  # not filled from neighbours: only measured values donate
-    model = FailureModel(cutoff, scaler, donors, cleaning.category_dictionary(clean), forest, gbt, mlp,
+    model = FailureModel(cutoff, scaler, donors, cleaning.category_dictionary(clean), forest, boosted, mlp,
                          {"fit_seconds": round(time.time() - t0, 3)})
     return model, scored
 
 
-def score_latest(clean: DataFrame, model: FailureModel) -> DataFrame:
-    """server_id, tabular, sequence, score (unrounded blend) for every server's latest reading."""
-    meas = measures_table(clean, keep_positions=True)
-    recent = keep(seq.last_rows_per_key(meas, HISTORY_ROWS))
-    imputed = keep(impute.knn_fill(recent.drop(seq.POS, seq.CHUNK), MEASURES, donors=model.donors))
-    fm = keep(feature_table(imputed, model.restart_cutoff))
-    latest_ids = recent.groupBy("server_id").agg(F.max_by("reading_id", seq.POS).alias("reading_id"))
-    fm_latest = fm.join(latest_ids.select("reading_id"), "reading_id")
-    scored = anomaly.score(fm_latest, model.forest, features.feature_names())
-    tab = models.predict_probability(model.gbt, scored, MODEL_FEATURES, out="tabular").select(
+def _scored(recent: DataFrame, wanted: DataFrame, model: FailureModel) -> DataFrame:
+    """Blend of both models for the ``wanted`` readings; ``recent`` holds them and the readings they look back on."""
+    imputed = impute.knn_fill(recent.drop(seq.POS, seq.CHUNK), MEASURES, donors=model.donors)
+    rows = feature_table(imputed, model.restart_cutoff).join(wanted, "reading_id")
+    tab = model.tabular(anomaly.score(rows, model.forest, features.feature_names()), "tabular").select(
         "server_id", "reading_id", "tabular")
     if model.mlp is not None:
-        win = windows_table(recent, model.scaler).join(latest_ids.select("reading_id"), "reading_id")
+        win = windows_table(recent, model.scaler).join(wanted, "reading_id")
         sq = models.predict_sequence(model.mlp, win.select("reading_id", "window"), out="sequence").select(
             "reading_id", "sequence")
         tab = tab.join(sq, "reading_id", "left")
@@ -150,6 +158,36 @@ def score_latest(clean: DataFrame, model: FailureModel) -> DataFrame:
     return risk.risk_blend(tab, "tabular", "sequence").withColumnRenamed("blend", "score")
 
 
+def score_latest(clean: DataFrame, model: FailureModel) -> DataFrame:
+    """server_id, reading_id, tabular, sequence and score (unrounded blend) of every server's latest reading."""
+    recent = cut_lineage(seq.last_rows_per_key(measures_table(clean, keep_positions=True), HISTORY_ROWS))
+    return _scored(recent, recent.groupBy("server_id").agg(F.max_by("reading_id", seq.POS).alias("reading_id"))
+                   .select("reading_id"), model)
+
+
+def score_since(clean: DataFrame, model: FailureModel, start: dt.datetime) -> DataFrame:
+    """As :func:`score_latest`, but for every reading from ``start`` on."""
+    table = cut_lineage(measures_table(clean, keep_positions=True))
+    return _scored(table, table.where(F.col("timestamp") >= F.lit(start).cast("timestamp_ntz")).select("reading_id"), model)
+
+
+def backtest(clean: DataFrame, failures: DataFrame, cut: dt.datetime, labels: DataFrame,
+             settings: boosting.Settings = boosting.Settings()) -> DataFrame:
+    """Fit on what was known before ``cut``; per risk tier, the readings since then and how many were followed by a failure.
+
+    ``labels`` has the true ``label`` of every reading by ``reading_id``.
+    """
+    known = F.lit(cut).cast("timestamp_ntz")
+    model, _ = fit(clean.where(F.col("timestamp") < known), failures.where(F.col("failed_at") < known), settings=settings)
+    scores = score_since(clean, model, cut).select("reading_id", risk.risk_tier(F.col("score")).alias("risk_tier"))
+    found = scores.join(labels, "reading_id").groupBy("risk_tier").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(F.col("label") == 1).alias("failing"))
+    tiers = clean.sparkSession.createDataFrame([(t,) for t in risk.TIERS], "risk_tier string")
+    count = {c: F.coalesce(c, F.lit(0)).alias(c) for c in ("readings", "failing")}
+    return tiers.join(found, "risk_tier", "left").select(
+        "risk_tier", *count.values(), F.try_divide("failing", "readings").alias("failure_rate"))
+
+
 def predictions(scores: DataFrame) -> DataFrame:
     """server_id, failure_prob (4 places), alert, risk_tier from the unrounded blend."""
     return risk.tiered(scores, "score")

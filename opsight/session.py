@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "opsight.work.dir"
 # Bumped whenever stored state (fitted models, stream checkpoints) changes shape
 # or meaning, so state written by an older version is never picked up.
-STATE_VERSION = "5"
+STATE_VERSION = "6"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
