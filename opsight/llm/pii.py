@@ -56,7 +56,7 @@ KINDS = (
          "true", "mail|contact|kontakt|write|address", 0.8),
     Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
          rf"s.value rlike r'^{_PART}(?:\.{_PART}){{3}}$'", "ip|host|server|login|address", 0.6),
-    Kind("card", "[0-9][ -]?[0-9]", r"[0-9](?:[ -]?[0-9])++",
+    Kind("card", "[0-9][ -]?[0-9]", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])",
          f"length({_DIGITS}) BETWEEN 16 AND 19 AND luhn_check({_DIGITS})", "card|visa|credit|payment|karte|carte|tarjeta", 0.8),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]",
          f"length({_DIGITS}) BETWEEN 8 AND 15", "phone|call|tel|mobile|fax", 0.7),
@@ -67,21 +67,34 @@ KINDS = (
 )
 _DOUBT = "example|sample|test|dummy|version"
 _NEAR = 40
+_BLOCK = 256
 
 
-def _spans(kind: Kind) -> Column:
-    """Checked and scored spans of one kind, from its columns of matches and of the pieces between them."""
+def _ends(kind: Kind) -> Column:
+    """Where each match ends, in code points: running sums, taken in blocks so that long lists aren't copied per match."""
     m, p = f"m_{kind.name}", f"p_{kind.name}"
-    shape = "array<struct<value: string, start: int, end: int, near: string>>"
-    located = f"""aggregate(sequence(0, size({m}) - 1),
-        named_struct('at', 0, 'found', cast(array() AS {shape})),
-        (a, i) -> named_struct(
-            'at', a.at + length({p}[i]) + length({m}[i]),
-            'found', array_append(a.found, named_struct(
-                'value', {m}[i], 'start', a.at + length({p}[i]), 'end', a.at + length({p}[i]) + length({m}[i]),
-                'near', lower(concat(right({p}[i], {_NEAR}), ' ', left({p}[i + 1], {_NEAR})))))),
-        a -> a.found)"""
-    scored = f"""transform(filter({located}, s -> {kind.check}), s -> named_struct(
+    steps = F.expr(f"transform(sequence(0, size({m}) - 1), i -> length({p}[i]) + length({m}[i]))")
+
+    def running(values: Column, start: Column) -> Column:
+        return F.aggregate(values, F.array(start), lambda a, x: F.array_append(a, F.element_at(a, -1) + x))
+
+    def blocks(a: Column) -> Column:
+        each = F.transform(F.sequence(F.lit(0), F.floor((F.size(a) - 1) / _BLOCK).cast("int")), lambda b: F.slice(a, b * _BLOCK + 1, F.lit(_BLOCK)))
+        totals = F.transform(each, lambda x: F.aggregate(x, F.lit(0), lambda n, y: n + y))
+        return F.flatten(F.zip_with(each, F.slice(running(totals, F.lit(0)), F.lit(1), F.size(each)), lambda x, start: F.slice(
+            running(x, start), F.lit(2), F.size(x))))
+
+    # Held in an array of one, each value is worked out once.
+    return F.when(F.size(m) > 0, F.flatten(F.transform(F.array(steps), blocks)))
+
+
+def _spans(kind: Kind) -> Column:
+    """Checked and scored spans of one kind, from its columns of matches, of their ends and of the pieces between them."""
+    m, p, e = (f"{part}_{kind.name}" for part in "mpe")
+    checked = f"filter(transform({m}, (v, i) -> named_struct('value', v, 'i', i)), s -> {kind.check})"
+    near = f"lower(concat(right({p}[s.i], {_NEAR}), ' ', left({p}[s.i + 1], {_NEAR})))"
+    scored = f"""transform(transform({checked}, s -> named_struct(
+            'start', {e}[s.i] - length(s.value), 'end', {e}[s.i], 'near', {near})), s -> named_struct(
         'kind', '{kind.name}', 'start', s.start, 'end', s.end, 'score', {kind.base}D
             + IF(s.near rlike '{kind.context}', 0.2D, 0D) - IF(s.near rlike '{_DOUBT}', 0.2D, 0D)))"""
     empty = "cast(array() AS array<struct<kind: string, start: int, end: int, score: double>>)"
@@ -100,6 +113,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             F.array().cast("array<string>")).alias(f"m_{k.name}") for k in KINDS])
     found = found.select("*", *[F.when(F.size(f"m_{k.name}") > 0, F.split("text", k.pattern, -1)).alias(f"p_{k.name}")
                                 for k in KINDS])
+    found = found.select("*", *[_ends(k).alias(f"e_{k.name}") for k in KINDS])
     return found.select("doc_id", F.concat(*[_spans(k) for k in KINDS]).alias("spans"))
 
 
