@@ -9,6 +9,7 @@ inside a longer one of the same priority, is dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -279,11 +280,16 @@ def detect(text: str) -> list[Detection]:
              for rule in rules() if rule.keyword in text for m in rule.pattern.finditer(text)]
     found.sort(key=lambda d: (-d.priority, d.start - d.end, d.start))  # stable: ties keep the rules' order
     kept: list[Detection] = []
-    reach: list[tuple[int, int]] = []
+    # The widest intervals kept so far, by start; their ends rise too, so a search finds the only one that may hold the next.
+    starts: list[int] = []
+    ends: list[int] = []
     for d in found:
-        if not any(s <= d.start and d.end <= e for s, e in reach):
-            kept.append(d)
-            reach.append((d.start, d.end))
+        at = bisect_right(starts, d.start)
+        if at and ends[at - 1] >= d.end:
+            continue
+        kept.append(d)
+        low, high = bisect_left(starts, d.start), bisect_right(ends, d.end)
+        starts[low:high], ends[low:high] = [d.start], [d.end]
     return sorted(kept, key=lambda d: d.start)
 
 
