@@ -17,7 +17,7 @@ from pyspark.sql import Window
 
 QUERY_BLOCK = 2_048
 CANDIDATE_BLOCK = 16_384
-_CHUNK = 1_024
+_CHUNK = 512
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
@@ -52,6 +52,13 @@ def segment_levels(vectors: np.ndarray) -> list[np.ndarray]:
     return levels
 
 
+def _products(left: np.ndarray, right: np.ndarray, q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Inner products of the pairs of rows ``q`` and ``c``; many of them come from one matrix product."""
+    if len(q) * 16 > len(left) * len(right):
+        return (left @ right.T)[q, c]
+    return np.einsum("ij,ij->i", left[q], right[c])
+
+
 def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query row, candidate row and score of the best ``k`` candidates of every query, ties to smaller ids.
@@ -68,13 +75,9 @@ def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
         slack = 1e-9 * (1 + reach.max(initial=0) * np.linalg.norm(chunk.astype(float), axis=1).max(initial=0))
         q, c = np.nonzero(query_ids[:, None] != ids[None, at : at + _CHUNK])
         for left, right in zip(of_queries, segment_levels(chunk)):
-            if len(q) * 4 > len(queries) * len(chunk):
-                bound = (left @ right.T)[q, c]
-            else:
-                bound = np.einsum("ij,ij->i", left[q], right[c])
-            stay = bound + slack >= least[q]
+            stay = _products(left, right, q, c) + slack >= least[q]
             q, c = q[stay], c[stay]
-        score = np.einsum("ij,ij->i", queries[q], chunk[c])
+        score = _products(queries, chunk, q, c)
         stay = score >= least[q]
         q, c, score = (np.concatenate(pair) for pair in zip(found, (q[stay], c[stay] + at, score[stay])))
         order = np.lexsort((ids[c], -score, q))
