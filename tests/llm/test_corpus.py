@@ -5,11 +5,14 @@ import zlib
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from opsight.llm import decontaminate, language, licenses, mixing, neardup, pii, quality, rules, sharding, substrings
 
+from opsight.llm.words import PUNCTUATION, split_words
+
 SCHEMA = ("doc_id long, text string, lang string, source string, n_words string, score string, shard string, "
           "size string, component string, id string")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -20,6 +23,15 @@ def prose(seed, n, stem="w"):
     return " ".join(f"{stem}{(seed * 7919 + i * i * 31 + i * seed) % 997}" for i in range(n))
 
 
+def arrow_text(text):
+    raw = np.frombuffer(text.encode(), np.uint8)
+    return raw, np.array([0, len(raw)])
+
+
+def hashes(text):
+    return split_words(*arrow_text(text), PUNCTUATION).hashes()
+
+
 def frame(spark, texts, langs=None, sources=None):
     """Documents with columns whose names clash with those of the operators; an entry may be (doc_id, text)."""
     rows = []
@@ -84,6 +96,39 @@ def test_contamination_finds_heavy_edits_beside_exact_copies(spark):
     assert set(got) == {0, 1} and 0.6 < got[1].score < 0.7
 
 
+def test_common_phrases_start_no_alignment(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "COMMON", 5)
+    phrase = "which of the following is true"
+    items = [f"{phrase} {prose(i, 30, f'item{i}x')}" for i in range(200)]
+    texts = [f"{prose(i, 20, 'd')} {phrase} {prose(i, 20, 'e')}" for i in range(60)]
+    index = decontaminate.SeedIndex([hashes(t) for t in items])
+    words = split_words(*arrow_text(texts[0]), PUNCTUATION)
+    assert not len(index.hits(words.shingles(words.hashes(), decontaminate.SEED_WORDS)[0])[0])
+    # The phrase is common in documents too; many copies of an item leave its words rare.
+    once = "and so it came to pass " + prose(3, 30, "once")
+    texts = [f"{prose(i, 30, 'f')} and so it came to pass" for i in range(60)] + [once] * 30 + [items[7]]
+    docs, bench = frame(spark, texts), spark.createDataFrame([*enumerate(items), (999, once)], "item_id int, text string")
+    strays = decontaminate._stray_grams(docs, decontaminate.SeedIndex([hashes(once)]))
+    assert len(strays[0]) == 4 and set(strays[1]) == {60}
+    got = {(r.doc_id, r.item_id) for r in decontaminate.find_contamination(docs, bench).collect()}
+    assert got == {(60 + i, 999) for i in range(30)} | {(90, 7)}
+
+
+def test_many_matches_in_one_text_keep_their_places(spark):
+    # Made-up addresses.
+    text = "😀 " + ", ".join(f"u{i}@ex.org 10.0.{i % 256}.1" for i in range(1_500))
+    spans = pii.find_personal_data(frame(spark, [text])).first().spans
+    for kind, pattern in (("email", r"u\d+@ex\.org"), ("ip", r"10\.0\.\d+\.1")):
+        assert [(s.start, s.end) for s in spans if s.kind == kind] == [m.span() for m in re.finditer(pattern, text)]
+
+
+def test_nested_license_rules_leave_the_widest():
+    notice = "licensed under the apache license, version 2.0. all rights reserved. "
+    once = licenses.detect(notice)
+    found = licenses.detect(notice * 2_000)
+    assert [(d.start, d.label) for d in found] == [(d.start + i * len(notice), d.label) for i in range(2_000) for d in once]
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses and numbers; the card number and the IBAN are the usual published test values.
     text = "😀 mail a.b@ex.example.com_x@y.org or 1.2.3.4.5 300.1.1.1, card 4111 1111 1111 1111, 4111111111111112, +1 (555) 010-9999 IBAN GB82 WEST 1234 5698 7654 32"
