@@ -7,25 +7,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsight.jobs.telemetry import load_clean, load_failures
+from opsight.jobs.telemetry import load_clean, load_failures, sequence_windows
 from opsight.functions.rounding import round_half_up
 from opsight.operators import anomaly, cleaning, features, impute, models, risk, sequence, trees
 from opsight.plans import failure as fp
-from opsight.session import run_id, work_dir
+from opsight.session import cut_lineage, published, run_id, work_dir
 from opsight.sources.tables import MEASURES, read_table
 
 
 def telemetry_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gate, gap fill, neighbour fill (this table as donors) and category codes."""
+    """Gate, gap fill, neighbour fill (this table as donors) and category codes.
+
+    Donors, column means and the dictionary are written for scoring later readings.
+    """
     clean = load_clean(spark, base_dir)
     cleaning.enforce_missing_rate(cleaning.missing_rate_report(clean))
-    meas = fp.measures_table(clean)
-    imputed = impute.knn_fill(meas, MEASURES)
-    d = cleaning.category_dictionary(clean)
+    donors = published(fp.measures_table(clean), "fill_donors")
+    published(donors.agg(*[F.avg(m).alias(m) for m in MEASURES]), "fill_means")
+    dictionary = published(cleaning.category_dictionary(clean), "category_dictionary")
     codes = {"datacenter_region": "region_code", "server_type": "type_code", "os_version": "os_code"}
-    cats = cleaning.encode(clean.select("reading_id", *codes), d, codes).select("reading_id", *codes.values())
-    return imputed.join(cats, "reading_id").select("reading_id", "server_id", "timestamp", *MEASURES,
-                                                   *codes.values())
+    cats = cleaning.encode(clean.select("reading_id", *codes), dictionary, codes).select("reading_id", *codes.values())
+    return impute.knn_fill(donors, MEASURES).join(cats, "reading_id").select(
+        "reading_id", "server_id", "timestamp", *MEASURES, *codes.values())
 
 
 def anomaly_score(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,15 +56,11 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sequence_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = load_clean(spark, base_dir)
-    meas = fp.measures_table(clean, keep_positions=True)
-    train_rows = meas.where(~fp.held_out(F.col("server_id")))
-    scaler = cleaning.global_scaler(train_rows)
-    labels = cleaning.failure_labels(clean, load_failures(spark, base_dir)).select("reading_id", "label")
-    win = fp.windows_table(meas, scaler).select("reading_id", "server_id", "window").join(labels, "reading_id")
-    mlp = models.fit_sequence_classifier(win.where(~fp.held_out(F.col("server_id"))))
-    test = win.where(fp.held_out(F.col("server_id")))
-    return models.predict_sequence(mlp, test).select("reading_id", "seq_prob")
+    """Failure probability of held-out servers' readings from the scaled readings before them."""
+    servers = load_clean(spark, base_dir).select("reading_id", fp.held_out(F.col("server_id")).alias("held_out"))
+    windows = cut_lineage(sequence_windows(spark, base_dir).join(servers, "reading_id"))
+    mlp = models.fit_sequence_classifier(windows.where(~F.col("held_out")))
+    return models.predict_sequence(mlp, windows.where("held_out")).select("reading_id", "seq_prob")
 
 
 def failure_model_fit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from opsight.operators import cleaning as cl
 from opsight.operators import features as fe
 from opsight.operators import impute, risk
+from opsight.session import published, run_id, work_dir
 from opsight.sources.tables import COUNTS, GAUGES, MEASURES, read_table
-from opsight.sources.telemetry import clean_telemetry
+from opsight.sources.telemetry import append_readings, clean_telemetry, read_clean_table
 
 
 def load_clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -17,8 +18,10 @@ def load_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def telemetry_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed, de-duplicated readings with NaN as null and stamped timestamps."""
-    return load_clean(spark, base_dir)
+    """Typed, de-duplicated readings with NaN as null and stamped timestamps, appended to a new clean table."""
+    table = f"{work_dir(spark)}/published/clean_telemetry/{run_id()}"
+    append_readings(spark, read_table(spark, base_dir, "telemetry"), table, 0)
+    return read_clean_table(spark, table)
 
 
 def gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,7 +122,11 @@ def fleet_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def result_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return risk.export_records(maintenance_schedule(spark, base_dir))
+    """The schedule as JSON records, one per server; written as JSON lines and, row by row, as Parquet."""
+    out = f"{work_dir(spark)}/published/schedule_export/{run_id()}"
+    schedule = published(maintenance_schedule(spark, base_dir), "schedule")
+    risk.write_export(risk.export_records(schedule), schedule, out)
+    return risk.export_records(schedule)
 
 
 # ------------------------------------------------------------ fit-time cleaning

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.functions import text as tx
-from opsight.operators import evaluation, memo, retrieval
+from opsight.operators import classify, evaluation, memo, retrieval
 from opsight.plans import daily
 from opsight.plans import tickets as tp
-from opsight.session import folder_key, latest_complete, run_id, work_dir
+from opsight.session import folder_key, latest_complete, published, run_id, work_dir
 from opsight.sources.tables import read_table
 from opsight.sources.tickets import ingest_tickets, merge_screenshot_text
 
@@ -32,16 +32,20 @@ def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ticket_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest_tickets(read_table(spark, base_dir, "tickets"))
+    """All tickets with defaults filled in; accepted and rejected ones are written to tables of their own."""
+    tickets = ingest_tickets(read_table(spark, base_dir, "tickets"))
+    return published(tickets.where("accepted"), "accepted_tickets").unionByName(published(tickets.where("NOT accepted"), "rejected_tickets"))
 
 
 def ticket_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ticket_ingest(spark, base_dir).select("request_seq", "accepted",
-                                                 F.col("rejected_reason").alias("reason"))
+    """Whether each ticket has any text; those without are written to a table of rejected tickets."""
+    tickets = ingest_tickets(read_table(spark, base_dir, "tickets"))
+    published(tickets.where("NOT accepted"), "rejected_tickets")
+    return tickets.select("request_seq", "accepted", F.col("rejected_reason").alias("reason"))
 
 
 def ticket_text_source(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ticket_ingest(spark, base_dir).select("request_seq", "source_text")
+    return ingest_tickets(read_table(spark, base_dir, "tickets")).select("request_seq", "source_text")
 
 
 def screenshot_text_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,8 +109,10 @@ def tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kb_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, _, index = tp.fit_kb(read_table(spark, base_dir, "kb_articles"))
-    return index.select("article_id", "term", "weight")
+    """Term index of the current articles; the articles and the index are written."""
+    articles, _, index = tp.fit_kb(read_table(spark, base_dir, "kb_articles"))
+    published(articles, "kb_articles")
+    return published(index.select("article_id", "term", "weight"), "kb_terms")
 
 
 def stored_model(spark: SparkSession, base_dir: str, kind: str, prepared: DataFrame | None = None,
@@ -179,18 +185,18 @@ def suggested_solutions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def class_margins(spark: SparkSession, base_dir: str) -> DataFrame:
-    acc, _, r = _fixed(spark, base_dir)
-    return tp.per_ticket(acc, r["margins"]).select("request_seq", "category", "margin")
+    acc, model, r = _fixed(spark, base_dir)
+    return classify.by_class(tp.per_ticket(acc, r["margins"]), model.classes, "margins", "margin").select("request_seq", "category", "margin")
 
 
 def softmax_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
-    acc, _, r = _fixed(spark, base_dir)
-    return tp.per_ticket(acc, r["probs"]).select("request_seq", "category", "prob")
+    acc, model, r = _fixed(spark, base_dir)
+    return classify.by_class(tp.per_ticket(acc, r["probs"]), model.classes, "probs", "prob").select("request_seq", "category", "prob")
 
 
 def soft_vote(spark: SparkSession, base_dir: str) -> DataFrame:
-    acc, _, r = _fixed(spark, base_dir)
-    return tp.per_ticket(acc, r["votes"]).select("request_seq", "category", "vote")
+    acc, model, r = _fixed(spark, base_dir)
+    return classify.by_class(tp.per_ticket(acc, r["votes"]), model.classes, "votes", "vote").select("request_seq", "category", "vote")
 
 
 def top_class(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,7 +212,7 @@ def ticket_routing(spark: SparkSession, base_dir: str) -> DataFrame:
 def ticket_resolve_fixed_scorer(spark: SparkSession, base_dir: str) -> DataFrame:
     prepared = _prepared(spark, base_dir)
     model = tp.fit_fixed_scorer(prepared, read_table(spark, base_dir, "kb_articles"))
-    return tp.resolve(prepared.where(F.col("accepted")), model)
+    return published(tp.resolve(prepared.where(F.col("accepted")), model), "resolutions")
 
 
 def ticket_resolve_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -240,7 +246,7 @@ def memo_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 def memo_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     acc = _accepted(spark, base_dir).select("request_seq", "content_key", "submitted_at")
     old, new = memo.split_by_time(acc, MEMO_CUT)
-    return memo.retain(memo.build_memo(old), memo.build_memo(new))
+    return published(memo.retain(memo.build_memo(old), memo.build_memo(new)), "answer_memo")
 
 
 def repeat_rate_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -259,11 +265,8 @@ def ticket_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     acc, model = _trained(spark, base_dir)
     test = tp.ordered_split(acc).where(F.col("split") == "test")
     texts = tp.distinct_texts(test)
-    margins = tp.class_margins_for(texts, model)
-    best = margins.groupBy("text_id").agg(
-        F.min(F.struct((-F.col("margin")).alias("nm"), F.col("category").alias("c"))).alias("b"))
-    per = best.select("text_id", F.col("b.c").alias("predicted_category"), (-F.col("b.nm")).alias("margin"))
-    return tp.per_ticket(test, per)
+    best = classify.best_class(tp.class_margins_for(texts, model), model.classes, "margins", "text_id")
+    return tp.per_ticket(test, best.withColumnRenamed("best", "margin"))
 
 
 def ticket_system_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -281,8 +284,7 @@ def ticket_system_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ticket_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
     acc, model = _trained(spark, base_dir)
-    resolved = tp.resolve(acc, model)
-    return resolved
+    return published(tp.resolve(acc, model), "resolutions")
 
 
 def ticket_classifier_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:

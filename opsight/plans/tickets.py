@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsight.functions.text import classifier_terms, content_key, normalize_text
-from opsight.operators import classify, memo, retrieval, tfidf
+from opsight.operators import classify, margin_classifier, memo, retrieval, tfidf
 from opsight.operators.ordering import global_row_number
-from opsight.session import keep
+from opsight.session import cut_lineage, keep
 from opsight.sources.tickets import ingest_tickets, merge_screenshot_text
 
 TRAIN_SHARE = 0.8
@@ -91,9 +91,9 @@ def fit_fixed_scorer(prepared: DataFrame, kb_articles: DataFrame) -> TicketModel
     vocab = classifier_vocabulary(train)
     tw = text_weights(distinct_texts(train), vocab)
     train_w = train.select("request_seq", "text_id").join(tw, "text_id").drop("text_id")
-    coefs = keep(classify.mean_weight_coefficients(train_w, train.select("request_seq", "category"),
-                                                   "request_seq"))
     classes = sorted(r["category"] for r in train.select("category").distinct().collect())
+    coefs = keep(classify.coefficient_arrays(
+        classify.mean_weight_coefficients(train_w, train.select("request_seq", "category"), "request_seq"), classes))
     articles, kb_vocab, kb_index = fit_kb(kb_articles)
     return TicketModel(vocab, coefs, classes, None, articles, kb_vocab, kb_index)
 
@@ -106,23 +106,19 @@ def term_index(vocab: DataFrame) -> DataFrame:
 
 
 def fit_linear_scorer(prepared: DataFrame, kb_articles: DataFrame) -> TicketModel:
-    """Trained scorer: a class-balanced linear model on classifier TF-IDF, exported
-    as a coefficient table so scoring is the same join as the fixed scorer."""
-    from opsight.operators import models
-
-    spark = prepared.sparkSession
+    """Trained scorer: class-balanced one-vs-rest max-margin planes over the classifier's TF-IDF terms."""
     acc = prepared.where(F.col("accepted"))
     train = ordered_split(acc).where(F.col("split") == "train")
     vocab = classifier_vocabulary(train)
     idx = keep(term_index(vocab))
     size = vocab.count()
-    tw = text_weights(distinct_texts(train), vocab)
-    feats = models.sparse_features(tw, idx, "text_id", size)
-    rows = train.select("text_id", "category").join(feats, "text_id")
+    features = (text_weights(distinct_texts(train), vocab).join(idx, "term").groupBy("text_id")
+                .agg(F.sort_array(F.collect_list(F.struct("idx", "weight"))).alias("features")))
+    rows = train.select("request_seq", "text_id", "category").join(features, "text_id")
     classes = sorted(r["category"] for r in train.select("category").distinct().collect())
-    coef_pdf, intercepts = models.fit_ticket_linear(rows, classes, size)
-    coef_idx = spark.createDataFrame(coef_pdf, "category string, idx long, coef double")
-    coefs = keep(coef_idx.join(idx, "idx").select("category", "term", "coef"))
+    planes = cut_lineage(margin_classifier.fit_planes(rows, classes, size, "request_seq"))
+    intercepts = {r["category"]: r["coef"] for r in planes.where(F.col("idx") == size).collect()}
+    coefs = keep(classify.coefficient_arrays(planes.join(idx, "idx").select("category", "term", "coef"), classes))
     articles, kb_vocab, kb_index = fit_kb(kb_articles)
     return TicketModel(vocab, coefs, classes, intercepts, articles, kb_vocab, kb_index)
 
@@ -137,8 +133,8 @@ def score_texts(texts: DataFrame, model: TicketModel) -> dict[str, DataFrame]:
     hits = keep(retrieval.search_tfidf(texts, "text_id", "normalized", model.kb_vocab, model.kb_index,
                                        model.articles))
     second = classify.second_opinion_from_search(hits, model.articles, "text_id")
-    votes = classify.soft_vote(probs, second, "text_id")
-    top = keep(classify.top_class(votes, "text_id"))
+    votes = classify.soft_vote(probs, second, model.classes, "text_id")
+    top = keep(classify.top_class(votes, model.classes, "text_id"))
     sols = retrieval.suggested_solutions(texts, "text_id", hits, model.articles)
     routes = classify.routing(top, sols, "text_id")
     return {"weights": tw, "margins": margins, "probs": probs, "hits": hits, "votes": votes,

@@ -101,6 +101,13 @@ def run_id() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def published(df, name: str):
+    """``df`` written as a new version of the table ``name`` in the work folder, and read back."""
+    path = f"{work_dir(df.sparkSession)}/published/{name}/{run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def folder_key(base_dir: str) -> str:
     """A short name for an input folder, under which its fitted state is stored."""
     place = base_dir.rstrip("/") if ":" in base_dir else os.path.abspath(base_dir)
