@@ -1,10 +1,9 @@
 """Global ranks, running sums and top-k without a single-task window.
 
-An unpartitioned window sends every row to one task.  These helpers split the
-order key into ranges at approximate quantiles (a bounded list of cut points
-is the only thing brought to the driver), rank or sum inside each range in
-parallel, and add per-range offsets from a table with one row per range.
-Rows with equal order keys always share a range, so ties stay together.
+An unpartitioned window sends every row to one task.  These helpers sort the rows
+into ranges, one per partition, number or sum them inside their range and add what
+the ranges before hold: a table with one row per range.  Rows with equal keys are
+told apart by the other sort columns, so they may fall into different ranges.
 """
 
 from __future__ import annotations
@@ -14,54 +13,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 500_000
+from opsight.session import cut_lineage
 
+# Numbers from monotonically_increasing_id: the partition, then this many bits for the row inside it.
+_ROW_BITS = 33
 
-def _ranges(df: DataFrame, n_ranges: int | None) -> int:
-    """The given number of ranges, or as many as keep each at about ``ROWS_PER_RANGE`` rows."""
-    return n_ranges or df.count() // ROWS_PER_RANGE + 1
 
-
-def _cut_points(df: DataFrame, key: str, n_ranges: int) -> list:
-    if n_ranges <= 1:
-        return []
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    row = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10000).alias("q")).first()
-    qs = row["q"] if row is not None else None
-    return sorted({float(q) for q in (qs or []) if q is not None})
-
-
-def _reuse(df: DataFrame, n_ranges: int | None) -> DataFrame:
-    if n_ranges == 1:
-        return df
-    from pyspark import StorageLevel
-
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _sort_col(name: str, ascending: bool) -> Column:
+    return F.col(name).asc_nulls_first() if ascending else F.col(name).desc_nulls_last()
 
 
-def range_index(df: DataFrame, key: str, ascending: bool = True,
-                n_ranges: int | None = None, group_cols: Sequence[str] = ()) -> Column:
-    """Range number of each row's ``key``; ranges follow the sort direction.
+def _in_ranges(df: DataFrame, order: Sequence[Column], n_ranges: int | None) -> DataFrame:
+    """``df`` sorted over its partitions, with ``_rng`` (the partition) and ``_local`` (the row's place in it, from 0).
 
-    Nulls go first when ascending and last when descending, as in Spark's
-    default null ordering.
+    The result is written once: ranges come from a sample, and every later step must see the same ones.
     """
-    cuts = _cut_points(df, key, _ranges(df, n_ranges))
-    k = F.col(key).cast("double")
-    if not cuts:
-        idx = F.lit(0)
-    else:
-        arr = F.array(*[F.lit(c) for c in cuts])
-        if ascending:
-            idx = F.size(F.filter(arr, lambda c: c < k))
-        else:
-            idx = F.size(F.filter(arr, lambda c: c > k))
-    null_idx = F.lit(-1) if ascending else F.lit(len(cuts) + 1)
-    return F.when(F.col(key).isNull(), null_idx).otherwise(idx)
-
-
-def _sort_col(name: str, ascending: bool) -> Column:
-    return F.col(name).asc_nulls_first() if ascending else F.col(name).desc_nulls_last()
+    n = n_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.coalesce(1) if n == 1 else df.repartitionByRange(n, *order)
+    place = cut_lineage(ranged.sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()))
+    return place.select(*df.columns, F.shiftright("_at", _ROW_BITS).alias("_rng"),
+                        F.col("_at").bitwiseAND((1 << _ROW_BITS) - 1).alias("_local"))
 
 
 def global_row_number(df: DataFrame, key: str, ascending: bool = True,
@@ -69,20 +40,14 @@ def global_row_number(df: DataFrame, key: str, ascending: bool = True,
                       n_ranges: int | None = None) -> DataFrame:
     """1-based position of each row in the order (key, *tiebreak ascending).
 
-    The input is persisted first: the cut points and the ranking both read it.
+    Nulls go first when ascending and last when descending.  There are as many
+    ranges as shuffle partitions unless ``n_ranges`` says otherwise.
     """
-    df = _reuse(df, n_ranges)
-    b = df.withColumn("_rng", range_index(df, key, ascending, n_ranges))
-    order = [_sort_col(key, ascending)] + [F.col(t).asc_nulls_first() for t in tiebreak]
-    local = b.withColumn("_local", F.row_number().over(Window.partitionBy("_rng").orderBy(*order)))
-    counts = b.groupBy("_rng").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_rng",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"))
-    return (local.join(F.broadcast(offsets), "_rng")
-            .withColumn(out, (F.col("_local") + F.col("_off")).cast("long"))
-            .drop("_rng", "_local", "_off"))
+    rows = _in_ranges(df, [_sort_col(key, ascending), *[F.col(t).asc_nulls_first() for t in tiebreak]], n_ranges)
+    before = Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_rng").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_rng", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return rows.join(F.broadcast(offsets), "_rng").select(*df.columns, (F.col("_local") + F.col("_off") + 1).alias(out))
 
 
 def running_sums(df: DataFrame, key: str, value_cols: Sequence[str], ascending: bool = True,
@@ -95,19 +60,18 @@ def running_sums(df: DataFrame, key: str, value_cols: Sequence[str], ascending:
     many ranges.
     """
     g = list(group_cols)
-    df = _reuse(df, n_ranges)
-    b = df.withColumn("_rng", range_index(df, key, ascending, n_ranges))
-    w = (Window.partitionBy(*(g + ["_rng"])).orderBy(_sort_col(key, ascending))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = b.select("*", *[F.sum(v).over(w).alias(f"_loc_{v}") for v in value_cols])
-    totals = b.groupBy(*(g + ["_rng"])).agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
-    wo = Window.partitionBy(*g).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*(g + ["_rng"]), *[
-        F.coalesce(F.sum(f"_tot_{v}").over(wo), F.lit(0)).alias(f"_off_{v}") for v in value_cols])
-    out = local.join(offsets, g + ["_rng"])
-    for v in value_cols:
-        out = out.withColumn(prefix + v, F.col(f"_loc_{v}") + F.col(f"_off_{v}"))
-    return out.drop("_rng", *[f"_loc_{v}" for v in value_cols], *[f"_off_{v}" for v in value_cols])
+    rows = _in_ranges(df, [*[F.col(c).asc_nulls_first() for c in g], _sort_col(key, ascending)], n_ranges)
+    inside = Window.partitionBy(*g, "_rng").orderBy("_local").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*g).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*g, "_rng").agg(*[F.sum(v).alias(v) for v in value_cols])
+    offsets = totals.select(
+        *[F.col(c).alias(f"_of_{c}") for c in g], F.col("_rng").alias("_of"),
+        *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols])
+    same = F.col("_rng") == F.col("_of")
+    for c in g:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return rows.select("*", *[F.sum(v).over(inside).alias(f"_loc_{v}") for v in value_cols]).join(offsets, same).select(
+        *df.columns, *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(prefix + v) for v in value_cols])
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,

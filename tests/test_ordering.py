@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from opsight.operators.ordering import global_row_number, running_sums, top_k_per_group
+from opsight.operators.ordering import _in_ranges, global_row_number, running_sums, top_k_per_group
 
 
 def _data(spark, n=500, seed=3):
@@ -22,6 +22,14 @@ def test_global_row_number_desc(spark):
     assert got == {r[0]: i + 1 for i, r in enumerate(exp_order)}
 
 
+def test_tied_keys_spread_over_ranges(spark):
+    tied = spark.range(4_000).select("id", F.lit(1.5).alias("score"))
+    ranked = global_row_number(tied, "score", tiebreak=["id"], out="rn", n_ranges=4)
+    assert ranked.where("rn != id + 1").isEmpty() and ranked.count() == 4_000
+    sizes = [r["count"] for r in _in_ranges(tied, [F.col("score"), F.col("id")], 4).groupBy("_rng").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 2_000
+
+
 def test_running_sums_grouped(spark):
     rows, df = _data(spark)
     sums = df.where(F.col("score").isNotNull()).groupBy("grp", "score").agg(F.sum("v").alias("v"))
