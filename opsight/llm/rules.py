@@ -94,7 +94,9 @@ def apply_rules(docs: DataFrame, host: str = "source", min_words: int = 50, max_
     rows = docs.select("doc_id", F.xxhash64(F.col(host), F.col(host).isNull()).alias("host"), "text")
     measured = written(rows.mapInArrow(
         scan, f"doc_id {key}, host long, text_key long, {', '.join(f'{m} long' for m in _MEASURES)}, "
-              "lines array<long>, line_words array<long>"), "measured")
+              "lines array<long>, line_words array<long>")
+        # Copies have the same words in the same lines.
+        .withColumn("text_key", F.xxhash64("text_key", "lines")), "measured")
 
     texts = measured.groupBy("host", "text_key").agg(F.first("lines").alias("lines"), F.first("line_words").alias("n"))
     lines = texts.select("host", "text_key", F.explode(F.arrays_zip("lines", "n")).alias("line")).select(
