@@ -95,7 +95,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     blocks = (sizes.agg(F.max("rows")).first()[0] or 0) // _BLOCK_ROWS + 1
     targets = source_targets(sizes.drop("rows"), weights, most)
     expected = F.round(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0), 12)
-    rows = (rows.join(F.broadcast(targets), rows["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+    rows = (rows.join(targets, rows["source"].eqNullSafe(targets["source"])).drop(targets["source"])
             .select("doc_id", F.xxhash64("source", F.col("source").isNull()).alias("part"), "size", "source_size", "target",
                     F.floor(expected).alias("whole"), (expected - F.floor(expected)).alias("chance")))
 
