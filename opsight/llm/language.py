@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsight.llm.tables import bounded_sample
 
 BUCKETS = 1 << 15
 ORDERS = (2, 3)
@@ -96,17 +95,22 @@ def fit_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
                        max_rows: int = 20_000, max_languages: int = 500, smoothing: float = 0.5) -> LanguageModel:
     """Fit the model on about ``max_rows`` labelled rows (rows without text or label teach nothing).
 
-    The model is a table of at most ``BUCKETS`` x ``max_languages`` numbers; with
-    more languages than that, the most frequent ones are learned.
+    Every language gets an even part of them, or all of its rows if there are
+    fewer, so a rare language is learned as well; priors count all rows.  The model
+    is a table of at most ``BUCKETS`` x ``max_languages`` numbers; with more
+    languages than that, the most frequent ones are learned.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    rows = bounded_sample(rows.where("text is not null and lang is not null"), "key", max_rows)
+    rows = rows.where("text is not null and lang is not null")
     priors = (rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
               .orderBy(F.desc("n"), "lang").limit(max_languages).collect())
     if not priors:
         return LanguageModel([], np.zeros(0), np.zeros((BUCKETS, 0)))
     languages = sorted(r["lang"] for r in priors)
     index = {name: i for i, name in enumerate(languages)}
+    steps = 1 << 30
+    part = F.create_map(*[x for r in priors for x in (F.lit(r["lang"]), F.lit(min(steps, steps * max_rows // len(priors) // r["n"])))])
+    rows = rows.where(F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(steps)) < F.coalesce(F.try_element_at(part, F.col("lang")), F.lit(0)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(index) * BUCKETS)

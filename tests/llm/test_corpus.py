@@ -302,3 +302,22 @@ def test_pipeline_stages_keep_columns(spark, odd, tmp_path):
         docs = docs.cache()
     last = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert set(last.columns) == set(odd.columns) and last.where("shard between 0 and 7").count() == docs.count()
+
+
+def test_rare_languages_are_learned(spark):
+    # Made-up languages: one has a single row among thousands.
+    common = [(i, prose(i, 12, "ab"), "xx") for i in range(3_000)]
+    docs = spark.createDataFrame([*common, (5_000, "zurrq kvelp " * 6, "yy")], "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs, max_rows=200)
+    assert model.languages == ["xx", "yy"] and model.log_prior[0] > -0.001
+    assert model.predict(["kvelp zurrq", prose(9, 5, "ab")])[0] == ["yy", "xx"]
+
+
+def test_line_breaks_tell_texts_apart(spark):
+    # Equal words, other lines: the notice is a line of its own in some of the texts only.
+    notice, texts = "all of this is boilerplate text here", []
+    for i in range(40):
+        words = prose(i, 60, "q").split()
+        texts += [f"{' '.join(words)}\n{notice}", f"{' '.join(words)} {notice}"]
+    got = collect(rules.apply_rules(frame(spark, texts, sources=["a"])))
+    assert all(got[i].n_removed == (0 if i % 2 else 7) for i in range(80))
