@@ -27,7 +27,7 @@ def telemetry_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-server forward then backward fill of the 12 gauges."""
     clean = load_clean(spark, base_dir).select("reading_id", "server_id", "timestamp", *GAUGES)
-    return fe.gap_fill(clean)
+    return fe.gap_fill(clean).select(clean.columns)
 
 
 def error_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
