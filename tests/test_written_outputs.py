@@ -1,4 +1,4 @@
-"""Jobs write the tables that later steps read; contract-like details of single jobs on small made-up folders."""
+"""Jobs write the tables that later steps read; details of single jobs on small made-up folders."""
 
 import datetime as dt
 import json
