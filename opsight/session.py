@@ -141,6 +141,19 @@ def latest_complete(spark: SparkSession, parent: str, marker: str = "meta", befo
     return next(complete_folders(spark, parent, marker, before), None)
 
 
+def batch_name(batch_id: int) -> str:
+    """The sortable name of a micro-batch; its attempts are folders named ``<name>-<run id>``."""
+    return f"{batch_id:012d}"
+
+
+def newest_attempts(spark: SparkSession, parent: str, marker: str) -> list[str]:
+    """For every micro-batch under ``parent``, the folder of its newest complete attempt."""
+    newest: dict[str, str] = {}
+    for path in complete_folders(spark, parent, marker):
+        newest.setdefault(path.rsplit("/", 1)[1].split("-")[0], path)
+    return list(newest.values())
+
+
 def latest_attempts(df, batch_col: str = "batch_id", attempt_col: str = "attempt"):
     """Rows of the newest attempt of each batch (a replayed batch writes a new attempt folder)."""
     from pyspark.sql import functions as F

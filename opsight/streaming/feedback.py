@@ -11,14 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opsight.operators import drift
-from opsight.session import complete_folders, latest_complete, run_id
+from opsight.session import batch_name, latest_complete, newest_attempts, run_id
 from opsight.sources.tables import FEEDBACK_SCHEMA
 
 
-def _name(batch_id: int) -> str:
-    return f"{batch_id:012d}"
-
-
 def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1):
     """Start (or resume) the detection over feedback files in ``source_dir``; it ends when all are read.
 
@@ -30,12 +26,12 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
               .parquet(source_dir))
 
     def follow(batch: DataFrame, batch_id: int) -> None:
-        before = latest_complete(spark, f"{out_dir}/batches", "rows", before=_name(batch_id))
+        before = latest_complete(spark, f"{out_dir}/batches", "rows", before=batch_name(batch_id))
         if before is None and batch_id > 0:
             raise RuntimeError(f"the states of the batch before {batch_id} are missing in {out_dir}")
         signal = drift.correctness(batch.dropDuplicates(["feedback_id"]))
         states = None if before is None else spark.read.parquet(f"{before}/rows")
-        drift.watch(signal, states).write.parquet(f"{out_dir}/batches/{_name(batch_id)}-{run_id()}/rows")
+        drift.watch(signal, states).write.parquet(f"{out_dir}/batches/{batch_name(batch_id)}-{run_id()}/rows")
 
     return (stream.writeStream.foreachBatch(follow).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
@@ -48,7 +44,5 @@ def drift_state(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def drift_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """All changes found so far, from the newest complete attempt of every batch."""
-    newest: dict[str, str] = {}
-    for path in complete_folders(spark, f"{out_dir}/batches", "rows"):
-        newest.setdefault(path.rsplit("/", 1)[1].split("-")[0], f"{path}/rows")
-    return drift.events(spark.read.schema(drift.WATCH_SCHEMA).parquet(*newest.values()))
+    return drift.events(spark.read.schema(drift.WATCH_SCHEMA).parquet(
+        *[f"{path}/rows" for path in newest_attempts(spark, f"{out_dir}/batches", "rows")]))
