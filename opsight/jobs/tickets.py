@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from opsight.functions import text as tx
 from opsight.operators import classify, evaluation, memo, retrieval
-from opsight.plans import daily
+from opsight.plans import answers, daily
 from opsight.plans import tickets as tp
-from opsight.session import folder_key, latest_complete, published, run_id, work_dir
+from opsight.session import folder_key, latest_complete, published, releasing, run_id, work_dir
 from opsight.sources.tables import read_table
 from opsight.sources.tickets import ingest_tickets, merge_screenshot_text
 
@@ -210,9 +210,11 @@ def ticket_routing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ticket_resolve_fixed_scorer(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepared = _prepared(spark, base_dir)
-    model = tp.fit_fixed_scorer(prepared, read_table(spark, base_dir, "kb_articles"))
-    return published(tp.resolve(prepared.where(F.col("accepted")), model), "resolutions")
+    """As :func:`ticket_resolve`, with class means of the term weights instead of a trained classifier."""
+    with releasing():
+        prepared = _prepared(spark, base_dir)
+        model = tp.fit_fixed_scorer(prepared, read_table(spark, base_dir, "kb_articles"))
+        return _resolved(spark, prepared.where(F.col("accepted")), model, None)
 
 
 def ticket_resolve_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -282,9 +284,21 @@ def ticket_system_fit(spark: SparkSession, base_dir: str) -> DataFrame:
                          (F.lit(float(n)) / (F.lit(float(k)) * F.col("train_count"))).alias("class_weight"))
 
 
-def ticket_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
-    acc, model = _trained(spark, base_dir)
-    return published(tp.resolve(acc, model), "resolutions")
+def _resolved(spark: SparkSession, accepted: DataFrame, model: tp.TicketModel, memo_dir: str | None) -> DataFrame:
+    found = answers.answers_for(accepted, lambda texts: tp.answer_texts(texts, model),
+                                memo_dir or f"{work_dir(spark)}/answers/{run_id()}")
+    return published(tp.resolve(accepted, found), "resolutions")
+
+
+def ticket_resolve(spark: SparkSession, base_dir: str, memo_dir: str | None = None) -> DataFrame:
+    """Resolutions of all accepted tickets, written as a table.
+
+    Runs that name the same ``memo_dir`` share an answer memo, and each scores only
+    texts that it lacks.  Otherwise the run starts a memo of its own.
+    """
+    with releasing():
+        acc, model = _trained(spark, base_dir)
+        return _resolved(spark, acc, model, memo_dir)
 
 
 def ticket_classifier_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:

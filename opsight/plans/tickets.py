@@ -150,19 +150,15 @@ def answer_texts(texts: DataFrame, model: TicketModel) -> DataFrame:
     """One row per text: category, confidence, solutions and routing."""
     r = score_texts(texts, model)
     return (r["top"].select("text_id", "predicted_category", "confidence")
-            .join(r["routes"], "text_id").join(r["solutions"], "text_id"))
+            .join(r["routes"], "text_id").join(r["solutions"], "text_id")
+            .select("text_id", "predicted_category", "confidence", "needs_human_review", "suggested_solutions", "auto_resolvable"))
 
 
-def resolve(accepted: DataFrame, model: TicketModel) -> DataFrame:
-    """One row per accepted ticket: category, confidence, solutions, routing, from_cache."""
-    answers = answer_texts(distinct_texts(accepted), model)
+def resolve(accepted: DataFrame, answers: DataFrame) -> DataFrame:
+    """One row per accepted ticket: its text's answer (``content_key``, ``answer``) and from_cache."""
     firsts = memo.first_per_key(accepted)
-    t = (accepted.select("request_seq", "ticket_id", "content_key", "text_id")
-         .join(firsts, "content_key")
-         .withColumn("from_cache", F.col("request_seq") != F.col("first_request_seq")))
-    return t.join(answers, "text_id").select(
-        "request_seq", "ticket_id", "predicted_category", "confidence", "needs_human_review",
-        "suggested_solutions", "auto_resolvable", "from_cache")
+    return (accepted.select("request_seq", "ticket_id", "content_key").join(firsts, "content_key").join(answers, "content_key")
+            .select("request_seq", "ticket_id", "answer.*", (F.col("request_seq") != F.col("first_request_seq")).alias("from_cache")))
 
 
 def class_margins_for(texts: DataFrame, model: TicketModel) -> DataFrame:

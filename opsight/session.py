@@ -6,13 +6,17 @@ import hashlib
 import os
 import tempfile
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "opsight.work.dir"
 # Bumped whenever stored state (fitted models, stream checkpoints) changes shape
 # or meaning, so state written by an older version is never picked up.
-STATE_VERSION = "6"
+STATE_VERSION = "7"
+
+_kept: ContextVar[list | None] = ContextVar("kept", default=None)
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -84,7 +88,23 @@ def keep(df):
     """
     from pyspark import StorageLevel
 
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if (inside := _kept.get()) is not None:
+        inside.append(kept)
+    return kept
+
+
+@contextmanager
+def releasing() -> Iterator[None]:
+    """Release at the end what :func:`keep` persisted inside the block; write the results before."""
+    inside: list = []
+    token = _kept.set(inside)
+    try:
+        yield
+    finally:
+        _kept.reset(token)
+        for df in inside:
+            df.unpersist()
 
 
 def cut_lineage(df):
