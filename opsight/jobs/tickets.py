@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,16 +121,19 @@ def stored_model(spark: SparkSession, base_dir: str, kind: str, prepared: DataFr
     """The ticket scorer of ``kind`` ('fixed' or 'linear') for this input folder.
 
     Fitted and written under the work folder on first use, then loaded, so
-    every job that scores tickets shares one fit.
+    every job that scores tickets shares one fit.  Each fit adds its seconds to
+    the table ``ticket_fits``.
     """
     root = f"{work_dir(spark)}/ticket_model/{kind}/{folder_key(base_dir)}"
     path = None if refit else latest_complete(spark, root)
     if path is None:
+        started = time.monotonic()
         prepared = prepared if prepared is not None else _prepared(spark, base_dir)
         kb = read_table(spark, base_dir, "kb_articles")
         model = tp.fit_fixed_scorer(prepared, kb) if kind == "fixed" else tp.fit_linear_scorer(prepared, kb)
         path = f"{root}/{run_id()}"
         tp.save_model(model, path)
+        published(spark.createDataFrame([(path, time.monotonic() - started)], "model string, fit_seconds double"), "ticket_fits")
     return tp.load_model(spark, path)
 
 

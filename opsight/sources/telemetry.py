@@ -44,23 +44,20 @@ def append_readings(spark: SparkSession, new_raw: DataFrame, table_dir: str,
     readers keep only the newest attempt of each batch, so re-running a batch
     after a stop neither duplicates readings nor deletes earlier files.
     Readings already in other batches are dropped with an anti-join on
-    ``reading_id`` (only that column is read back).
+    ``reading_id``.  A reading that is delivered again keeps its ``received_at``,
+    so only stored readings of the new ones' arrival times are read back.
     """
     fresh = clean_telemetry(new_raw)
-    existing = _existing_ids(spark, table_dir, exclude_batch=batch_id)
-    if existing is not None:
-        fresh = fresh.join(existing, "reading_id", "left_anti")
+    if path_exists(spark, table_dir):
+        arrived = F.col("received_at").cast("timestamp_ntz")
+        first, last = (F.lit(None if t is None else str(t)).cast("timestamp_ntz")
+                       for t in new_raw.agg(F.min(arrived), F.max(arrived)).first())
+        others = latest_attempts(spark.read.parquet(table_dir).where(F.col("batch_id") != batch_id))
+        fresh = fresh.join(others.where(F.col("received_at").between(first, last)).select("reading_id"), "reading_id", "left_anti")
     fresh.write.parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}/attempt={run_id()}")
     return batch_id
 
 
-def _existing_ids(spark: SparkSession, table_dir: str, exclude_batch: int):
-    if not path_exists(spark, table_dir):
-        return None
-    t = spark.read.parquet(table_dir)
-    return latest_attempts(t.where(F.col("batch_id") != exclude_batch)).select("reading_id")
-
-
 def read_clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read a table written by :func:`append_readings` (batch column dropped)."""
     return latest_attempts(spark.read.parquet(table_dir)).drop("batch_id", "attempt")
