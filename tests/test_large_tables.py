@@ -7,6 +7,11 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_windows_stay_in_the_task_that_makes_them(spark, sf001):
+    steps = plan(telemetry.sequence_windows(spark, sf001))
+    assert steps.index("collect_list") < steps.index("Exchange")
+
+
 def test_ingested_readings_are_not_dealt_by_batch(spark, sf001):
     limit = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(limit)
