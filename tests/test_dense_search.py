@@ -24,13 +24,15 @@ def test_best_matches_equal_brute_force(squared):
 def test_search_in_many_blocks_finds_the_same(spark, monkeypatch):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(120, 4)).tolist()
-    queries = spark.createDataFrame(list(enumerate(vectors[:20])), "query_id long, qv array<double>")
-    articles = spark.createDataFrame(list(enumerate(vectors)), "article_id long, av array<double>")
+    queries = spark.createDataFrame([(i, v, i % 2) for i, v in enumerate(vectors[:20])], "query_id long, qv array<double>, cell int")
+    articles = spark.createDataFrame([(i, v, i % 2) for i, v in enumerate(vectors)], "article_id long, av array<double>, cell int")
 
     def found():
-        return sorted(map(tuple, retrieval.search_dense(queries, articles).collect()))
+        return [sorted(map(tuple, df.collect())) for df in (
+            retrieval.search_dense(queries.drop("cell"), articles.drop("cell")), retrieval.search_cells(queries, articles))]
 
     whole = found()
     monkeypatch.setattr(retrieval, "BLOCK_ROWS", 7)
     assert found() == whole
-    assert len(whole) == 60
+    assert [len(rows) for rows in whole] == [60, 60]
+    assert all(article == query and dist == 0 for query, rank, article, dist in whole[1] if rank == 1)
